@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators.checks import require_empty
 from grantlens.operators.paging import page_json
-from grantlens.plans import loading, search, tags, trends
+from grantlens.plans import analytics, batching, catalog, loading, quality, search, tags, trends
+from grantlens.sources import catalog as catalog_source
 from grantlens.session import warehouse_dir
 from grantlens.sources.raw import RawInputs
 
@@ -47,6 +48,10 @@ class Derived:
     def tags(self) -> DataFrame:
         return tags.load_term_files(self.raw.tag_lines, self.result_files)
 
+    @cached_property
+    def eligible(self) -> DataFrame:
+        return batching.eligible_awards(self.awards, self.abstracts, self.raw.batch_items)
+
     @cached_property
     def processed(self) -> DataFrame:
         return trends.processed_awards(self.awards, self.raw.batch_items, self.raw.batches, self.raw.result_files)
@@ -241,3 +246,213 @@ def trend_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the yearly share series of two common concepts, highest share first."""
     return query_term_years(spark, data_dir, term=["Humans", "Research Subjects"], sort="-prop")
 
+
+
+# Tagging loop -------------------------------------------------------------------------
+
+def eligible_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards to send for tagging: new R01 applications with an abstract and no batch."""
+    return Derived(spark, data_dir).eligible
+
+
+def assign_batches(spark: SparkSession, data_dir: str, size: int = batching.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Put eligible awards into new batches; writes the extended registry and items.
+
+    The written registry and items, fed back as input, make a second run add nothing.
+    """
+    d = Derived(spark, data_dir)
+    assignment = d.write(batching.assign_batches(d.eligible, d.raw.batches, size), "batch_assignment")
+    d.write(d.raw.batches.unionByName(batching.new_batches(assignment)), "batch")
+    d.write(d.raw.batch_items.select("application_id", "batch_id").unionByName(assignment), "batch_item")
+    return assignment
+
+
+def assign_and_export_batches(spark: SparkSession, data_dir: str,
+                              size: int = batching.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Assign eligible awards to new batches and write one tagger input file per new batch."""
+    d = Derived(spark, data_dir)
+    assignment = assign_batches(spark, data_dir, size)
+    lines = d.write(batching.export_lines(assignment, d.abstracts), "batch_lines")
+    batching.write_batch_files(lines, d.table_path("batch_files"))
+    return lines
+
+
+def clean_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abstracts with boilerplate phrases removed, ready for the tagger."""
+    return batching.clean_abstracts(Derived(spark, data_dir).abstracts)
+
+
+def export_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the input files of batches that are not done; returns their lines."""
+    d = Derived(spark, data_dir)
+    lines = d.write(batching.export_batch_files(d.raw.batch_items, d.raw.batches, d.abstracts), "resubmit_lines")
+    batching.write_batch_files(lines, d.table_path("resubmit_files"))
+    return lines
+
+
+def select_batches_to_submit(spark: SparkSession, data_dir: str, limit: int = batching.DEFAULT_SUBMIT_LIMIT
+                             ) -> DataFrame:
+    """The next few new batches to send to the tagger."""
+    return batching.select_batches_to_submit(Derived(spark, data_dir).raw.batches, limit)
+
+
+def batches_awaiting_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted batches whose results are not loaded, with their job path."""
+    return tags.awaiting_results(Derived(spark, data_dir).raw.batches).select("id", "path")
+
+
+def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State, size and tagging yield of every batch."""
+    r = Derived(spark, data_dir).raw
+    return batching.batch_progress(r.batches, r.batch_items, r.award_rows, r.result_files, r.tag_lines)
+
+
+# Catalog ------------------------------------------------------------------------------
+
+def extract_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive links and update dates from the export catalog pages."""
+    return catalog_source.extract_catalog_entries(Derived(spark, data_dir).raw.catalog_pages)
+
+
+def refresh_archives(spark: SparkSession, data_dir: str, skip_fresh: bool = False) -> DataFrame:
+    """Catalog entries with their local copy and whether to fetch them."""
+    r = Derived(spark, data_dir).raw
+    return catalog.refresh_archives(catalog_source.extract_catalog_entries(r.catalog_pages), r.archive_files,
+                                    skip_fresh)
+
+
+def archive_listing(spark: SparkSession, data_dir: str, pattern: str = "*.zip") -> DataFrame:
+    """Local archives matching a file-name pattern."""
+    return catalog_source.archive_listing(Derived(spark, data_dir).raw.archive_files, pattern)
+
+
+# Quality ------------------------------------------------------------------------------
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations that would fail the tag load or the aggregate rebuild."""
+    from grantlens.sources.tag_lines import parse_tag_lines as parse
+    d = Derived(spark, data_dir)
+    processed = trends.processed_awards(d.awards, d.raw.batch_items, d.raw.batches, d.raw.result_files)
+    return quality.key_violations(d.raw.batch_items, d.raw.batches, parse(d.raw.tag_lines), d.raw.result_files,
+                                  processed)
+
+
+def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records naming awards or batches that do not exist."""
+    d = Derived(spark, data_dir)
+    r = d.raw
+    tag_table = tags.load_term_files(r.tag_lines, r.result_files)
+    return quality.orphan_records(r.abstract_rows, r.award_rows, tag_table, r.result_files, r.batches,
+                                  r.batch_items)
+
+
+def vocabulary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and ambiguous phrases of the vocabulary."""
+    return quality.vocabulary_conflicts(Derived(spark, data_dir).raw.vocabulary)
+
+
+def processing_funnel_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiscal year, awards reaching each stage from loading to tagging."""
+    d = Derived(spark, data_dir)
+    return quality.processing_funnel_by_year(d.awards, d.eligible, d.raw.batch_items, d.processed, d.tags)
+
+
+# Reports ------------------------------------------------------------------------------
+
+def term_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising and falling concepts: slope of the yearly share."""
+    return analytics.term_trend_slope(Derived(spark, data_dir).term_years)
+
+
+def top_terms_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The most frequent concepts of each year."""
+    return analytics.top_terms_per_year(Derived(spark, data_dir).term_years, k)
+
+
+def term_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each concept's share against its previous year with data."""
+    return analytics.term_year_change(Derived(spark, data_dir).term_years)
+
+
+def term_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, last and peak year of each concept."""
+    return analytics.term_lifespan(Derived(spark, data_dir).term_years)
+
+
+def emerging_terms(spark: SparkSession, data_dir: str, recent: int = 2, min_count: int = 5) -> DataFrame:
+    """Concepts first seen in the latest years that already reach a minimum count."""
+    return analytics.emerging_terms(Derived(spark, data_dir).term_years, recent, min_count)
+
+
+def funding_by_term_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money behind each concept per fiscal year."""
+    d = Derived(spark, data_dir)
+    return analytics.funding_by_term_year(d.tags, d.awards)
+
+
+def funding_by_institute_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards and money per administering institute and fiscal year."""
+    return analytics.funding_by_institute_year(Derived(spark, data_dir).awards)
+
+
+def spending_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly number and share of awards per spending category."""
+    return analytics.spending_category_trends(Derived(spark, data_dir).awards)
+
+
+def project_term_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly number and share of awards per project term of the export."""
+    return analytics.project_term_year_counts(Derived(spark, data_dir).awards)
+
+
+def top_organizations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Organisations receiving the most award money."""
+    return analytics.top_organizations(Derived(spark, data_dir).awards, k)
+
+
+def continuing_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards, year span and cost per research project across continuing years."""
+    return analytics.continuing_projects(Derived(spark, data_dir).awards)
+
+
+def term_counts_by_institute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concepts carried by each institute's processed awards."""
+    d = Derived(spark, data_dir)
+    return analytics.term_counts_by_institute(d.tags, d.processed, d.awards)
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concepts labelled in more than one way."""
+    return analytics.label_variants(Derived(spark, data_dir).tags)
+
+
+def shared_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels used by several concepts."""
+    return analytics.shared_labels(Derived(spark, data_dir).tags)
+
+
+def project_terms_tag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own project terms of processed awards against their tagger labels."""
+    d = Derived(spark, data_dir)
+    return analytics.project_terms_tag_overlap(d.processed, d.awards, d.tags)
+
+
+def duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards sharing an identical abstract."""
+    return analytics.duplicate_abstracts(Derived(spark, data_dir).abstracts)
+
+
+def approx_distinct_concepts_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct concepts per fiscal year."""
+    d = Derived(spark, data_dir)
+    return analytics.approx_distinct_concepts_per_year(tags.tags_with_year(d.tags, d.awards))
+
+
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and upper quantiles of total cost per fiscal year."""
+    return analytics.approx_cost_quantiles(Derived(spark, data_dir).awards)
+
+
+def approx_top_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concepts on at least one percent of all tags."""
+    return analytics.approx_top_concepts(Derived(spark, data_dir).tags)
