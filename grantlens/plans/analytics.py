@@ -134,7 +134,7 @@ def term_counts_by_institute(tags: DataFrame, processed: DataFrame, awards: Data
 
 def label_variants(tags: DataFrame) -> DataFrame:
     """Concepts tagged with more than one distinct label, and the label the trend tables show."""
-    per = valid_concepts(tags).groupBy("cui").agg(F.array_sort(F.collect_set("term")).alias("labels"))
+    per = valid_concepts(tags).groupBy("cui").agg(F.sort_array(F.collect_set("term")).alias("labels"))
     return per.filter(F.size("labels") > 1).select(
         "cui", F.size("labels").cast("bigint").alias("n_labels"), F.element_at("labels", -1).alias("chosen"),
         "labels")
@@ -142,7 +142,7 @@ def label_variants(tags: DataFrame) -> DataFrame:
 
 def shared_labels(tags: DataFrame) -> DataFrame:
     """Labels used by more than one concept."""
-    per = valid_concepts(tags).groupBy("term").agg(F.array_sort(F.collect_set("cui")).alias("cuis"))
+    per = valid_concepts(tags).groupBy("term").agg(F.sort_array(F.collect_set("cui")).alias("cuis"))
     return per.filter(F.size("cuis") > 1).select("term", F.size("cuis").cast("bigint").alias("n_cuis"), "cuis")
 
 

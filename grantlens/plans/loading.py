@@ -130,7 +130,7 @@ def award_updates(award_rows: DataFrame) -> DataFrame:
         F.min(pos).alias("first"),
         F.max(pos).alias("last"),
     ).filter(F.col("n_rows") > 1)
-    changed = F.array_sort(F.filter(
+    changed = F.sort_array(F.filter(
         F.array(*[F.when(~F.col(f"first.fields.{c}").eqNullSafe(F.col(f"last.fields.{c}")), F.lit(c))
                   for c in EXPORT_FIELDS]),
         lambda x: x.isNotNull()))

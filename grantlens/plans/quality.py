@@ -61,7 +61,7 @@ def vocabulary_conflicts(vocabulary: DataFrame) -> DataFrame:
     """Normalised phrases held by several vocabulary rows, with their concepts."""
     norm = vocabulary.select(normalized_phrase(F.col("phrase")).alias("phrase"), "cui").filter(F.col("phrase") != "")
     grouped = norm.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_rows"),
-                                         F.array_sort(F.collect_set("cui")).alias("cuis"))
+                                         F.sort_array(F.collect_set("cui")).alias("cuis"))
     return grouped.filter(F.col("n_rows") > 1).select(
         "phrase", "n_rows", "cuis", (F.size("cuis") > 1).alias("ambiguous"))
 

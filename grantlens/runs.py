@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators.checks import require_empty
 from grantlens.operators.paging import page_json
-from grantlens.plans import analytics, batching, catalog, loading, quality, search, tags, trends
+from grantlens.plans import analytics, batching, catalog, graph, loading, quality, search, tags, text_match, trends
 from grantlens.sources import catalog as catalog_source
 from grantlens.session import warehouse_dir
 from grantlens.sources.raw import RawInputs
@@ -456,3 +456,31 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concepts on at least one percent of all tags."""
     return analytics.approx_top_concepts(Derived(spark, data_dir).tags)
+
+
+# Graph and text -----------------------------------------------------------------------
+
+def term_cooccurrence(spark: SparkSession, data_dir: str, min_awards: int = 5) -> DataFrame:
+    """Concept pairs carried together by at least ``min_awards`` awards."""
+    return graph.term_cooccurrence(Derived(spark, data_dir).tags, min_awards)
+
+
+def concept_components(spark: SparkSession, data_dir: str, min_awards: int = 20) -> DataFrame:
+    """Connected clusters of concepts that share at least ``min_awards`` awards."""
+    return graph.connected_components(graph.term_cooccurrence(Derived(spark, data_dir).tags, min_awards))
+
+
+def concept_rank(spark: SparkSession, data_dir: str, min_awards: int = 5) -> DataFrame:
+    """PageRank of concepts in the co-occurrence graph weighted by shared awards."""
+    return graph.pagerank(graph.term_cooccurrence(Derived(spark, data_dir).tags, min_awards))
+
+
+def tag_abstracts_with_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag rows from vocabulary phrase matches in the latest abstracts."""
+    d = Derived(spark, data_dir)
+    return text_match.tag_abstracts_with_vocabulary(d.abstracts, d.raw.vocabulary)
+
+
+def near_duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of awards with nearly identical abstracts."""
+    return text_match.near_duplicate_abstracts(Derived(spark, data_dir).abstracts)
