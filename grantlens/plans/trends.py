@@ -32,10 +32,15 @@ def processed_awards(awards: DataFrame, batch_items: DataFrame, batches: DataFra
 
 
 def count_year(processed: DataFrame) -> DataFrame:
-    """Processed awards per fiscal year; a processed award without a year fails the job."""
-    fy = F.coalesce(F.col("fy"), F.raise_error(F.concat(
-        F.lit("processed award without fiscal year: "), F.col("application_id").cast("string"))))
-    return processed.groupBy(fy.alias("fy")).agg(F.count(F.lit(1)).alias("count"))
+    """Processed awards per fiscal year; a processed award without a year fails the job.
+
+    The check reads the group's count, so no filter pushed from a later join can move it
+    below the aggregation, where it would see awards that are not processed.
+    """
+    counts = processed.groupBy("fy").agg(F.count(F.lit(1)).alias("count"))
+    fy = F.when(F.col("fy").isNull() & (F.col("count") > 0), F.raise_error(F.concat(
+        F.lit("processed awards without fiscal year: "), F.col("count").cast("string")))).otherwise(F.col("fy"))
+    return counts.select(fy.alias("fy"), "count")
 
 
 def count_term(tags: DataFrame, years: DataFrame) -> DataFrame:

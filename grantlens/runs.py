@@ -11,10 +11,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlens.operators.checks import require_empty
 from grantlens.operators.paging import page_json
-from grantlens.plans import analytics, batching, catalog, graph, loading, quality, search, tags, text_match, trends
+from grantlens.plans import (analytics, batching, catalog, graph, loading, models, quality, search, tags, text_match,
+                             trends)
 from grantlens.sources import catalog as catalog_source
 from grantlens.session import warehouse_dir
 from grantlens.sources.raw import RawInputs
@@ -484,3 +486,58 @@ def tag_abstracts_with_vocabulary(spark: SparkSession, data_dir: str) -> DataFra
 def near_duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of awards with nearly identical abstracts."""
     return text_match.near_duplicate_abstracts(Derived(spark, data_dir).abstracts)
+
+
+# Models -------------------------------------------------------------------------------
+
+def term_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-year share forecast of every concept."""
+    return models.term_share_forecast(Derived(spark, data_dir).term_years)
+
+
+def trend_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concepts grouped by the shape of their yearly share curves."""
+    d = Derived(spark, data_dir)
+    return models.trend_shape_clusters(d.write(d.term_years, "count_term_year"))
+
+
+def abstract_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abstracts grouped into topics learned from their words."""
+    return models.abstract_topic_clusters(Derived(spark, data_dir).abstracts)
+
+
+def _tagger_inputs(d: Derived) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training texts, their concept labels, and the texts to tag."""
+    texts = d.abstracts.filter(F.col("abstract_text").isNotNull())
+    labels = tags.valid_concepts(d.tags).select("application_id", "cui", "term")
+    train_ids = (d.processed.select("application_id").join(texts, "application_id", "left_semi")
+                 .join(labels, "application_id", "left_semi"))
+    train_texts = texts.join(train_ids, "application_id", "left_semi")
+    open_batches = d.raw.batches.filter(~F.coalesce(F.col("done"), F.lit(False))).select(
+        F.col("id").alias("batch_id"))
+    waiting = d.raw.batch_items.join(open_batches, "batch_id", "left_semi").select("application_id")
+    target_ids = d.eligible.select("application_id").unionByName(waiting).distinct()
+    targets = texts.filter(F.trim(F.col("abstract_text")) != "").join(target_ids, "application_id", "left_semi")
+    return train_texts, labels.join(train_ids, "application_id", "left_semi"), targets
+
+
+def concept_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted concepts for awards the outside tagger has not tagged; writes the held-out F1.
+
+    A fifth of the training awards, chosen by a hash of their id, is held out: a model
+    trained on the rest predicts them and their micro-F1 is written to the
+    ``concept_tagger_eval`` table. The served predictions come from a model trained on
+    all training awards.
+    """
+    d = Derived(spark, data_dir)
+    train_texts, labels, targets = _tagger_inputs(d)
+    train_texts = train_texts.checkpoint(eager=True)
+    held = F.pmod(F.xxhash64("application_id", F.lit("held-out")), F.lit(5)) == 0
+    fit_texts, test_texts = train_texts.filter(~held), train_texts.filter(held)
+    model, priors = models.train_concept_tagger(fit_texts, labels.join(fit_texts, "application_id", "left_semi"),
+                                                d.raw.vocabulary)
+    f1 = models.micro_f1(models.predict_concepts(test_texts, model, priors),
+                         labels.join(test_texts, "application_id", "left_semi"))
+    d.write(spark.createDataFrame([(float(f1),)], "micro_f1 double"), "concept_tagger_eval")
+    model, priors = models.train_concept_tagger(train_texts, labels, d.raw.vocabulary)
+    return models.predict_concepts(targets, model, priors)

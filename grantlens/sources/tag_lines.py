@@ -44,8 +44,11 @@ def parse_tag_lines(tag_lines: DataFrame) -> DataFrame:
     fields = tag_lines.select("batch_id", "line_no", split_fields(F.col("line")).alias("f"))
     valid = fields.filter(F.size("f") >= len(TAG_FIELDS))
     app = F.col("f")[0]
-    app_id = F.when(app.rlike(r"^[+-]?[0-9]+$"), app.cast("bigint")).otherwise(
-        F.raise_error(F.concat(F.lit("bad application_id in tag line: '"), app, F.lit("'"))))
+    # The field-count guard is repeated inside the expression: the optimizer may evaluate
+    # pushed-down conditions on application_id before the row filter above.
+    app_id = (F.when(F.size("f") < len(TAG_FIELDS), F.lit(None).cast("bigint"))
+              .when(app.rlike(r"^[+-]?[0-9]+$"), app.cast("bigint"))
+              .otherwise(F.raise_error(F.concat(F.lit("bad application_id in tag line: '"), app, F.lit("'")))))
     return valid.select(
         "batch_id", "line_no", app_id.alias("application_id"),
         *[F.col("f")[TAG_FIELDS.index(name)].alias(name)
