@@ -38,9 +38,12 @@ def count_year(processed: DataFrame) -> DataFrame:
     below the aggregation, where it would see awards that are not processed.
     """
     counts = processed.groupBy("fy").agg(F.count(F.lit(1)).alias("count"))
-    fy = F.when(F.col("fy").isNull() & (F.col("count") > 0), F.raise_error(F.concat(
-        F.lit("processed awards without fiscal year: "), F.col("count").cast("string")))).otherwise(F.col("fy"))
-    return counts.select(fy.alias("fy"), "count")
+    bad = F.col("fy").isNull() & (F.col("count") > 0)
+    fail = F.raise_error(F.concat(F.lit("processed awards without fiscal year: "), F.col("count").cast("string")))
+    # Both columns carry the check, so a reader of either one (a join on fy, a sum of
+    # count) enforces it.
+    return counts.select(F.when(bad, fail).otherwise(F.col("fy")).alias("fy"),
+                         F.when(bad, fail).otherwise(F.col("count")).alias("count"))
 
 
 def count_term(tags: DataFrame, years: DataFrame) -> DataFrame:

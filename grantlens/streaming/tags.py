@@ -32,7 +32,10 @@ from grantlens.plans.trends import count_year
 from grantlens.sources.tag_lines import parse_tag_lines
 from grantlens.streaming.deltas import read_deltas, run_to_end, write_delta
 
-_ARRIVAL = F.struct(F.col("fetched_at"), F.col("batch_id"))
+def _arrival():
+    """Arrival order of result files: fetch time, then batch id."""
+    return F.struct(F.col("fetched_at"), F.col("batch_id"))
+
 _TAG_SCHEMA = ("application_id bigint, cui string, term string, score string, type string, misc string, "
                "location string, path string, fetched_at timestamp, batch_id bigint")
 
@@ -51,7 +54,7 @@ def current_tags(spark: SparkSession, table_dir: str, before: int | None = None)
     deltas = read_deltas(spark, f"{table_dir}/tags", _TAG_SCHEMA)
     if before is not None:
         deltas = deltas.filter(F.col("epoch") < before)
-    arrived = deltas.withColumn("_arrival", _ARRIVAL)
+    arrived = deltas.withColumn("_arrival", _arrival())
     return last_source_wins(arrived, "application_id", "_arrival").select(*TAG_COLUMNS)
 
 
@@ -68,7 +71,7 @@ def _apply_files(spark: SparkSession, batch: DataFrame, epoch: int, table_dir: s
     files = batch.select("batch_id", "fetched_at").distinct()
     parsed = parse_tag_lines(batch.filter(F.col("line").isNotNull()).select("batch_id", "line_no", "line"))
     require_empty(duplicate_tags(parsed), "repeated (application_id, cui) in one result file")
-    rows = parsed.join(files, "batch_id").withColumn("_arrival", _ARRIVAL)
+    rows = parsed.join(files, "batch_id").withColumn("_arrival", _arrival())
     new_rows = last_source_wins(rows, "application_id", "_arrival").select(*TAG_COLUMNS, "fetched_at", "batch_id")
     new_rows = new_rows.checkpoint(eager=True)
 
@@ -84,9 +87,9 @@ def _update_counts(spark: SparkSession, epoch: int, table_dir: str, new_rows: Da
     affected = new_rows.select("application_id").distinct()
     earlier = read_deltas(spark, f"{table_dir}/tags", _TAG_SCHEMA).filter(F.col("epoch") < epoch).drop("epoch")
     earlier = earlier.join(affected, "application_id", "left_semi")
-    replaced = last_source_wins(earlier.withColumn("_arrival", _ARRIVAL), "application_id", "_arrival")
+    replaced = last_source_wins(earlier.withColumn("_arrival", _arrival()), "application_id", "_arrival")
     # Whatever the processing order, the rows that count are those of the latest arrival.
-    current = last_source_wins(earlier.unionByName(new_rows).withColumn("_arrival", _ARRIVAL),
+    current = last_source_wins(earlier.unionByName(new_rows).withColumn("_arrival", _arrival()),
                                "application_id", "_arrival")
 
     def signed(df: DataFrame, sign: int) -> DataFrame:
