@@ -228,9 +228,7 @@ def query_terms(spark: SparkSession, data_dir: str, term: str = "", **params) ->
 
 
 def query_term_years(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """The yearly series of chosen labels; by default ``Humans`` and ``Research Subjects`` by share."""
-    params.setdefault("term", ["Humans", "Research Subjects"])
-    params.setdefault("sort", "-prop")
+    """The yearly count and share series of chosen labels and years (no filter by default)."""
     return search.query_term_years(Derived(spark, data_dir).term_years, **params)
 
 
