@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions.parsing import strip_unicode
-from grantlens.plans.tags import valid_concepts
+from grantlens.plans.loading import AWARD_TABLE_SQL
+from grantlens.plans.tags import TAG_TABLE_SQL, valid_concepts
+from grantlens.plans.trends import COUNT_TERM_YEAR_BODY_SQL, COUNT_YEAR_BODY_SQL, PROCESSED_AWARDS_BODY_SQL
 
 
 # Trend-table reports -------------------------------------------------------------------
@@ -205,3 +207,83 @@ def approx_top_concepts(tags: DataFrame, share: float = 0.01) -> DataFrame:
     total = rows.select(F.count(F.lit(1)).cast("double")).scalar()
     counts = rows.groupBy("cui").agg(F.count(F.lit(1)).cast("double").alias("estimate"))
     return counts.filter(F.col("estimate") >= total * F.lit(float(share)))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) -----------------------------------
+
+_CTES = f"""WITH award AS ({AWARD_TABLE_SQL}), tags AS ({TAG_TABLE_SQL}),
+processed AS ({PROCESSED_AWARDS_BODY_SQL}), count_year AS ({COUNT_YEAR_BODY_SQL}),
+count_term_year AS ({COUNT_TERM_YEAR_BODY_SQL})
+"""
+
+TERM_TREND_SLOPE_SQL = _CTES + """
+SELECT cui, max(term) AS term, count(*) AS n_years, min(fy) AS first_fy, max(fy) AS last_fy,
+       regr_slope(prop, CAST(fy AS DOUBLE)) AS slope
+FROM count_term_year GROUP BY cui HAVING count(*) >= 2
+"""
+TOP_TERMS_PER_YEAR_SQL = _CTES + """
+SELECT fy, CAST(rank AS INTEGER) AS rank, cui, term, count, prop FROM (
+  SELECT *, row_number() OVER (PARTITION BY fy ORDER BY count DESC, cui) AS rank FROM count_term_year
+) WHERE rank <= 10
+"""
+TERM_YEAR_CHANGE_SQL = _CTES + """
+SELECT fy, cui, term, prop, lag(fy) OVER w AS prev_fy, lag(prop) OVER w AS prev_prop,
+       prop - lag(prop) OVER w AS change
+FROM count_term_year WINDOW w AS (PARTITION BY cui ORDER BY fy)
+"""
+TERM_LIFESPAN_SQL = _CTES + """
+SELECT cui, max(term) AS term, min(fy) AS first_fy, max(fy) AS last_fy, count(*) AS n_years,
+       arg_max(fy, [prop, -fy]) AS peak_fy, max(prop) AS peak_prop
+FROM count_term_year GROUP BY cui
+"""
+EMERGING_TERMS_SQL = _CTES + """
+SELECT cui, max(term) AS term, min(fy) AS first_fy, CAST(sum(count) AS BIGINT) AS total_count
+FROM count_term_year GROUP BY cui
+HAVING min(fy) > (SELECT max(fy) FROM count_term_year) - 2 AND sum(count) >= 5
+"""
+FUNDING_BY_TERM_YEAR_SQL = _CTES + """
+SELECT a.fy, t.cui, max(t.term) AS term, count(*) AS awards, CAST(sum(a.total_cost) AS DECIMAL(38,2)) AS total_cost
+FROM tags t JOIN award a USING (application_id) WHERE t.cui <> '' GROUP BY a.fy, t.cui
+"""
+FUNDING_BY_INSTITUTE_YEAR_SQL = _CTES + """
+SELECT fy, administering_ic, count(*) AS awards, count(total_cost) AS with_cost,
+       CAST(sum(total_cost) AS DECIMAL(38,2)) AS total_cost,
+       CAST(sum(total_cost_sub_project) AS DECIMAL(38,2)) AS sub_project_cost
+FROM award GROUP BY fy, administering_ic
+"""
+_ITEMS_PER_YEAR = """
+SELECT i.fy, i.item AS {item}, count(*) AS awards, count(*) / CAST(y.n AS DOUBLE) AS share
+FROM (SELECT DISTINCT application_id, fy, unnest({col}) AS item FROM award) i
+JOIN (SELECT fy, count(*) AS n FROM award GROUP BY fy) y ON i.fy IS NOT DISTINCT FROM y.fy
+GROUP BY i.fy, i.item, y.n
+"""
+SPENDING_CATEGORY_TRENDS_SQL = _CTES + _ITEMS_PER_YEAR.format(item="category", col="nih_spending_cats")
+PROJECT_TERM_YEAR_COUNTS_SQL = _CTES + _ITEMS_PER_YEAR.format(item="project_term", col="project_terms")
+TOP_ORGANIZATIONS_SQL = _CTES + """
+SELECT CAST(row_number() OVER (ORDER BY total_cost DESC, org_name) AS INTEGER) AS rank, org_name, awards, total_cost
+FROM (SELECT org_name, count(*) AS awards, CAST(coalesce(sum(total_cost), 0) AS DECIMAL(38,2)) AS total_cost
+      FROM award WHERE org_name IS NOT NULL GROUP BY org_name)
+ORDER BY rank LIMIT 20
+"""
+CONTINUING_PROJECTS_SQL = _CTES + """
+SELECT split_part(substr(full_project_num, 2), '-', 1) AS core, count(*) AS awards, min(fy) AS first_fy,
+       max(fy) AS last_fy, count(DISTINCT fy) AS n_years, CAST(sum(total_cost) AS DECIMAL(38,2)) AS total_cost
+FROM award WHERE full_project_num IS NOT NULL GROUP BY 1
+"""
+TERM_COUNTS_BY_INSTITUTE_SQL = _CTES + """
+SELECT p.administering_ic, t.cui, count(*) AS awards, count(*) / CAST(n.n AS DOUBLE) AS share
+FROM tags t
+JOIN (SELECT p.application_id, a.administering_ic FROM processed p JOIN award a USING (application_id)) p
+  USING (application_id)
+JOIN (SELECT a.administering_ic, count(*) AS n FROM processed p JOIN award a USING (application_id) GROUP BY 1) n
+  ON n.administering_ic IS NOT DISTINCT FROM p.administering_ic
+WHERE t.cui <> '' GROUP BY p.administering_ic, t.cui, n.n
+"""
+LABEL_VARIANTS_SQL = _CTES + """
+SELECT cui, count(DISTINCT term) AS n_labels, max(term) AS chosen, list_sort(list(DISTINCT term)) AS labels
+FROM tags WHERE cui <> '' GROUP BY cui HAVING count(DISTINCT term) > 1
+"""
+SHARED_LABELS_SQL = _CTES + """
+SELECT term, count(DISTINCT cui) AS n_cuis, list_sort(list(DISTINCT cui)) AS cuis
+FROM tags WHERE cui <> '' GROUP BY term HAVING count(DISTINCT cui) > 1
+"""

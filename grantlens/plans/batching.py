@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.functions.text import batch_file_name, clean_abstract, single_line
+from grantlens.functions.text import BOILERPLATE_PATTERNS, batch_file_name, clean_abstract, single_line
 from grantlens.operators.ranking import consecutive_rank
+from grantlens.plans.loading import ABSTRACT_TABLE_SQL, AWARD_TABLE_SQL
+from grantlens.plans.tags import PARSED_TAG_LINES_SQL
 from grantlens.sources.tag_lines import parse_tag_lines
 
 DEFAULT_BATCH_SIZE = 2500
@@ -134,3 +136,50 @@ def batch_progress(batches: DataFrame, batch_items: DataFrame, award_rows: DataF
         F.coalesce(F.col("has_file"), F.lit(False)).alias("has_file"),
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("lines", "valid_rows", "tagged_awards")],
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+_CTES = f"WITH award AS ({AWARD_TABLE_SQL}), abstract AS ({ABSTRACT_TABLE_SQL})\n"
+_ELIGIBLE = """
+SELECT a.application_id, a.fy FROM award a JOIN abstract b USING (application_id)
+WHERE a.activity = 'R01' AND a.application_type = 1 AND b.abstract_text IS NOT NULL AND b.abstract_text <> ''
+  AND a.application_id NOT IN (SELECT application_id FROM batch_items)
+"""
+ELIGIBLE_AWARDS_SQL = _CTES + _ELIGIBLE
+ASSIGN_BATCHES_SQL = _CTES + f"""
+SELECT application_id,
+       CAST((SELECT coalesce(max(id), 0) FROM batches) + 1
+            + (row_number() OVER (ORDER BY application_id) - 1) // 2500 AS BIGINT) AS batch_id
+FROM ({_ELIGIBLE})
+"""
+_CLEAN = "abstract_text"
+for _pattern in BOILERPLATE_PATTERNS:
+    _CLEAN = "regexp_replace({}, '{}', '', 'g')".format(_CLEAN, _pattern.replace("'", "''"))
+CLEAN_ABSTRACTS_SQL = _CTES + f"SELECT application_id, {_CLEAN} AS clean_text FROM abstract WHERE abstract_text IS NOT NULL"
+EXPORT_BATCH_FILES_SQL = _CTES + f"""
+SELECT 'batch-' || lpad(CAST(i.batch_id AS VARCHAR), CAST(greatest(4, length(CAST(i.batch_id AS VARCHAR))) AS INTEGER), '0') || '.txt'
+         AS file_name, i.batch_id, i.application_id,
+       CAST(i.application_id AS VARCHAR) || '|' || regexp_replace({_CLEAN}, '\\r\\n|\\n|\\r', ' ', 'g') AS line
+FROM batch_items i JOIN batches b ON b.id = i.batch_id JOIN abstract a USING (application_id)
+WHERE NOT coalesce(b.done, false) AND a.abstract_text IS NOT NULL
+"""
+SELECT_BATCHES_TO_SUBMIT_SQL = """
+SELECT id FROM batches WHERE NOT coalesce(submitted, false) AND NOT coalesce(done, false) ORDER BY id LIMIT 3
+"""
+BATCHES_AWAITING_RESULTS_SQL = """
+SELECT id, path FROM batches WHERE coalesce(submitted, false) AND NOT coalesce(done, false) AND path IS NOT NULL
+"""
+BATCH_PROGRESS_SQL = f"""
+WITH parsed AS ({PARSED_TAG_LINES_SQL})
+SELECT b.id,
+       CASE WHEN coalesce(b.done, false) THEN 'done' WHEN coalesce(b.submitted, false) THEN 'submitted' ELSE 'new' END
+         AS state,
+       (SELECT count(*) FROM batch_items i WHERE i.batch_id = b.id) AS items,
+       (SELECT count(*) FROM batch_items i WHERE i.batch_id = b.id
+          AND i.application_id IN (SELECT application_id FROM award_rows)) AS with_award,
+       b.id IN (SELECT batch_id FROM result_files) AS has_file,
+       (SELECT count(*) FROM tag_lines t WHERE t.batch_id = b.id) AS lines,
+       (SELECT count(*) FROM parsed p WHERE p.batch_id = b.id) AS valid_rows,
+       (SELECT count(DISTINCT application_id) FROM parsed p WHERE p.batch_id = b.id AND p.cui <> '') AS tagged_awards
+FROM batches b
+"""

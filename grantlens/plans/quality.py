@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.text import normalized_phrase
-from grantlens.plans.tags import valid_concepts
+from grantlens.plans.tags import TAG_TABLE_SQL, valid_concepts
 
 
 def key_violations(batch_items: DataFrame, batches: DataFrame, parsed: DataFrame, result_files: DataFrame,
@@ -85,3 +85,28 @@ def processing_funnel_by_year(awards: DataFrame, eligible: DataFrame, batch_item
         F.count(F.lit(1)).alias("awards"), n(F.coalesce(F.col("_r01"), F.lit(False))).alias("r01_new"),
         n(F.col("_eligible").isNotNull()).alias("eligible"), n(F.col("_batched").isNotNull()).alias("batched"),
         n(F.col("_processed").isNotNull()).alias("processed"), n(F.col("_tagged").isNotNull()).alias("tagged"))
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+_NORMALIZED_PHRASE_SQL = r"array_to_string(regexp_extract_all(lower(phrase), '[\p{L}\p{N}]+'), ' ')"
+
+VOCABULARY_CONFLICTS_SQL = f"""
+SELECT phrase, count(*) AS n_rows, list_sort(list(DISTINCT cui) FILTER (WHERE cui IS NOT NULL)) AS cuis,
+       count(DISTINCT cui) > 1 AS ambiguous
+FROM (SELECT {_NORMALIZED_PHRASE_SQL} AS phrase, cui FROM vocabulary) WHERE phrase <> ''
+GROUP BY phrase HAVING count(*) > 1
+"""
+ORPHAN_RECORDS_SQL = f"""
+WITH tags AS ({TAG_TABLE_SQL})
+SELECT DISTINCT * FROM (
+  SELECT 'abstract_without_award' AS kind, application_id AS id FROM abstract_rows
+   WHERE application_id NOT IN (SELECT application_id FROM award_rows)
+  UNION ALL SELECT 'tag_without_award', application_id FROM tags
+   WHERE application_id NOT IN (SELECT application_id FROM award_rows)
+  UNION ALL SELECT 'item_without_award', application_id FROM batch_items
+   WHERE application_id NOT IN (SELECT application_id FROM award_rows)
+  UNION ALL SELECT 'item_without_batch', application_id FROM batch_items
+   WHERE batch_id IS NULL OR batch_id NOT IN (SELECT id FROM batches)
+  UNION ALL SELECT 'file_without_batch', batch_id FROM result_files WHERE batch_id NOT IN (SELECT id FROM batches)
+)
+"""

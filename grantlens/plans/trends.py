@@ -84,6 +84,9 @@ FROM (SELECT a.fy, g.cui, max(g.term) AS term, CAST(count(*) AS BIGINT) AS count
       FROM tags g JOIN award a USING (application_id) WHERE g.cui <> '' GROUP BY a.fy, g.cui) t
 JOIN ({_COUNT_YEAR}) y ON y.fy = t.fy
 """
+PROCESSED_AWARDS_BODY_SQL = _PROCESSED
+COUNT_YEAR_BODY_SQL = _COUNT_YEAR
+COUNT_TERM_YEAR_BODY_SQL = _COUNT_TERM_YEAR
 PROCESSED_AWARDS_SQL = _CTES + _PROCESSED
 COUNT_YEAR_SQL = _CTES + _COUNT_YEAR
 COUNT_TERM_SQL = _CTES + f"""

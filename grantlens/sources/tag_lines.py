@@ -41,7 +41,10 @@ def parse_tag_lines(tag_lines: DataFrame) -> DataFrame:
 
     A first field that is not a decimal integer fails the job.
     """
-    fields = tag_lines.select("batch_id", "line_no", split_fields(F.col("line")).alias("f"))
+    # The split is produced by a generator (a one-element explode) so that the field-count
+    # filter and filters inferred from later joins stay above it: pushed through a plain
+    # projection they would inline, and re-run, the split once per predicate.
+    fields = tag_lines.select("batch_id", "line_no", F.explode(F.array(split_fields(F.col("line")))).alias("f"))
     valid = fields.filter(F.size("f") >= len(TAG_FIELDS))
     app = F.col("f")[0]
     # The field-count guard is repeated inside the expression: the optimizer may evaluate
