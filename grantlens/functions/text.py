@@ -85,3 +85,16 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch) if not ch.isalnum() else ch)
     return "(?s)^" + "".join(out) + "$"
+
+
+def with_tokens(df, text_col: str, out: str = "toks", *keep: str, clean: bool = False):
+    """``df`` projected to ``keep`` columns plus the tokens of ``text_col`` as ``out``.
+
+    The tokens come out of a generator (a one-element ``explode``), so the optimizer
+    cannot inline the tokenizer into expressions that read the tokens many times, such
+    as per-position lambdas over the token array.
+    """
+    text = F.col(text_col)
+    if clean:
+        text = clean_abstract(text)
+    return df.select(*keep, F.explode(F.array(tokens(text))).alias(out))

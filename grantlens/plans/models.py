@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.functions.text import clean_abstract, tokens
+from grantlens.functions.text import clean_abstract, tokens, with_tokens
 from grantlens.plans.text_match import _ngrams, vocabulary_phrases
 
 
@@ -100,7 +100,7 @@ def abstract_topic_clusters(abstracts: DataFrame, k: int = 12, vocab_size: int =
 
 def _phrase_matches(texts: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
     """Distinct ``(application_id, phrase)`` for dictionary phrases found in each text."""
-    docs = texts.select("application_id", tokens(clean_abstract(F.col("abstract_text"))).alias("toks"))
+    docs = with_tokens(texts, "abstract_text", "toks", "application_id", clean=True)
     grams = docs.select("application_id", F.explode(_ngrams(F.col("toks"), lengths)).alias("phrase"))
     return grams.join(phrases, "phrase", "left_semi").distinct()
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.functions.text import clean_abstract, tokens
+from grantlens.functions.text import tokens, with_tokens
 from grantlens.session import checkpoint_dir
 
 # MinHash LSH layout: BANDS bands of ROWS hashes. A pair with Jaccard 0.9 becomes a
@@ -50,8 +50,8 @@ def tag_abstracts_with_vocabulary(abstracts: DataFrame, vocabulary: DataFrame) -
     phrases = vocabulary_phrases(vocabulary)
     # The distinct phrase lengths: a handful of small integers, fetched as plan literals.
     lengths = sorted(r[0] for r in phrases.select("n_tokens").distinct().collect())
-    docs = abstracts.filter(F.col("abstract_text").isNotNull()).select(
-        "application_id", tokens(clean_abstract(F.col("abstract_text"))).alias("toks"))
+    docs = with_tokens(abstracts.filter(F.col("abstract_text").isNotNull()), "abstract_text", "toks",
+                       "application_id", clean=True)
     grams = docs.select("application_id", F.explode(_ngrams(F.col("toks"), lengths)).alias("phrase"))
     matched = grams.join(phrases.select("phrase", "cui", "term"), "phrase")
     per = matched.groupBy("application_id", "cui").agg(F.count(F.lit(1)).alias("_n"), F.max("term").alias("term"))
@@ -60,14 +60,17 @@ def tag_abstracts_with_vocabulary(abstracts: DataFrame, vocabulary: DataFrame) -
                       empty.alias("type"), empty.alias("misc"), empty.alias("location"), empty.alias("path"))
 
 
-def _shingles(toks: Column, width: int = 3) -> Column:
-    """Distinct runs of ``width`` consecutive tokens; NULL for shorter texts.
+def _shingle_hashes(toks: Column, width: int = 3) -> Column:
+    """Distinct 64-bit hashes of the runs of ``width`` consecutive tokens; NULL for shorter texts.
 
-    ``toks`` must be a projected column: inside the lambda an expression would be
-    evaluated again for every position.
+    Each shingle is hashed from its tokens in place (no sub-arrays or joined strings), so
+    distinct sets, digests, MinHash and exact Jaccard all work on longs. ``toks`` must be
+    a projected column: inside the lambda an expression would be evaluated again for
+    every position.
     """
     return F.array_distinct(F.when(F.size(toks) >= width, F.transform(
-        F.sequence(F.lit(1), F.size(toks) - F.lit(width - 1)), lambda i: F.array_join(F.slice(toks, i, width), " "))))
+        F.sequence(F.lit(1), F.size(toks) - F.lit(width - 1)),
+        lambda i: F.xxhash64(*[F.element_at(toks, i + F.lit(j)) for j in range(width)]))))
 
 
 # Prime just above 2**32: hashes (a + k * b) mod P over 32-bit a, b never overflow a long.
@@ -77,12 +80,12 @@ _PRIME = 4294967311
 def minhash_signatures(sets: DataFrame, key: str, column: str, n_hashes: int) -> DataFrame:
     """``(key, mh)``: MinHash signature of each set as an array of ``n_hashes`` longs.
 
-    Elements are exploded once; hash ``k`` of an element is ``(a + k * b) mod P`` from two
-    32-bit hashes of it, so the minima are plain aggregate functions in generated code.
+    Elements are 64-bit hashes, exploded once; hash ``k`` of an element is ``(a + k * b) mod P``
+    from its low and high 32 bits, so the minima are plain aggregate functions in generated code.
     """
     elems = sets.select(key, F.explode(column).alias("_e")).select(
-        key, F.hash("_e").cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)).alias("_a"),
-        F.hash(F.lit(7919), "_e").cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)).alias("_b"))
+        key, F.col("_e").bitwiseAND(F.lit(0xFFFFFFFF)).alias("_a"),
+        F.shiftrightunsigned(F.col("_e"), 32).alias("_b"))
     mins = [F.min(F.pmod(F.col("_a") + F.col("_b") * F.lit(k), F.lit(_PRIME))).alias(f"_h{k}")
             for k in range(n_hashes)]
     return elems.groupBy(key).agg(*mins).select(key, F.array(*[f"_h{k}" for k in range(n_hashes)]).alias("mh"))
@@ -91,18 +94,17 @@ def minhash_signatures(sets: DataFrame, key: str, column: str, n_hashes: int) ->
 def near_duplicate_abstracts(abstracts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(id_a, id_b, similarity)`` for abstracts whose 3-word shingle sets have Jaccard >= threshold.
 
-    Abstracts with the same shingle set are first collapsed into one group (by a digest
-    of the sorted set), so MinHash and verification run once per distinct set. Group
+    Shingles are kept as 64-bit hashes. Abstracts with the same shingle set are first
+    collapsed into one group (by a SHA-256 digest of the sorted set), so MinHash and
+    verification run once per distinct set. Group
     pairs whose bands collide are verified exactly; the output expands each verified
     group pair, and each group with itself (similarity 1), to award pairs.
     """
     checkpoint_dir(abstracts.sparkSession)
-    docs = abstracts.filter(F.col("abstract_text").isNotNull()).select(
-        "application_id", tokens(F.col("abstract_text")).alias("toks"))
-    # Filter on the token count, not on the shingles: a filter on the shingle column
-    # would be pushed below its projection with the tokenizer inlined into the lambda.
-    docs = docs.filter(F.size("toks") >= 3).select("application_id", _shingles(F.col("toks")).alias("sh"))
-    docs = docs.select("application_id", "sh", F.sha2(F.array_join(F.sort_array("sh"), "\u0001"), 256).alias("gkey"))
+    docs = with_tokens(abstracts.filter(F.col("abstract_text").isNotNull()), "abstract_text", "toks",
+                       "application_id")
+    docs = docs.filter(F.size("toks") >= 3).select("application_id", _shingle_hashes(F.col("toks")).alias("sh"))
+    docs = docs.select("application_id", "sh", F.sha2(F.array_join(F.sort_array("sh"), ","), 256).alias("gkey"))
     groups = docs.groupBy("gkey").agg(F.first("sh").alias("sh")).checkpoint(eager=True)
     signed = minhash_signatures(groups, "gkey", "sh", BANDS * ROWS)
     bands = signed.select("gkey", F.posexplode(F.array(*[
