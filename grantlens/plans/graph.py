@@ -66,11 +66,13 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFra
     return labels.join(sizes, "component").select("cui", "component", "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 10) -> DataFrame:
     """``(cui, rank)``: weighted PageRank on the undirected graph; ranks sum to 1.
 
-    Every vertex has at least one edge, so no rank leaks. Rounds continue until the
-    L1 change of the rank vector falls below ``tol``.
+    Every vertex has at least one edge, so no rank leaks. A round is one aggregation:
+    the contributions along each arc plus a zero row per vertex, summed per vertex.
+    Every ``check_every`` rounds the ranks are checkpointed and the loop stops once the
+    L1 change of the rank vector over a round falls below ``tol``.
     """
     checkpoint_dir(edges.sparkSession)
     arcs = _both_directions(edges, "awards")
@@ -79,21 +81,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, checkp
     trans = trans.checkpoint(eager=True)
     vertices = out_weight.select(F.col("src").alias("cui")).checkpoint(eager=True)
     n = vertices.count()
+    zero = vertices.select("cui", F.lit(0.0).alias("_c"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        flow = trans.join(ranks.withColumnRenamed("cui", "src"), "src").select(
+            F.col("dst").alias("cui"), (F.col("rank") * F.col("p")).alias("_c"))
+        return flow.unionByName(zero).groupBy("cui").agg(
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("_c")).alias("rank"))
+
     ranks = vertices.withColumn("rank", F.lit(1.0 / n))
-    rounds = 0
     while True:
-        contrib = trans.join(ranks.withColumnRenamed("cui", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        nxt = vertices.join(contrib.withColumnRenamed("dst", "cui"), "cui", "left").select(
-            "cui", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-            delta = nxt.join(ranks.withColumnRenamed("rank", "_old"), "cui").select(
-                F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            ranks = nxt
-            if delta is None or delta < tol:
-                break
-        else:
-            ranks = nxt
-    return ranks
+        for _ in range(check_every - 1):
+            ranks = step(ranks)
+        before = ranks.checkpoint(eager=True)
+        ranks = step(before).checkpoint(eager=True)
+        delta = ranks.join(before.withColumnRenamed("rank", "_old"), "cui").select(
+            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        if delta is None or delta < tol:
+            return ranks

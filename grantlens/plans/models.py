@@ -98,32 +98,35 @@ def abstract_topic_clusters(abstracts: DataFrame, k: int = 12, vocab_size: int =
 
 # Concept tagger -----------------------------------------------------------------------
 
-def _phrase_matches(texts: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
-    """Distinct ``(application_id, phrase)`` for dictionary phrases found in each text."""
+def phrase_dictionary(vocabulary: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(phrase, n_tokens)``: the vocabulary phrases plus the normalised labels of tags."""
+    label_phrases = labels.select(F.array_join(tokens(F.col("term")), " ").alias("phrase")).filter(
+        F.col("phrase") != "")
+    phrases = vocabulary_phrases(vocabulary).select("phrase").unionByName(label_phrases).distinct()
+    return phrases.withColumn("n_tokens", F.size(F.split("phrase", " ")))
+
+
+def phrase_matches(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Distinct ``(application_id, phrase)`` for dictionary phrases found in each cleaned text."""
+    # The distinct phrase lengths: a handful of small integers, fetched as plan literals.
+    lengths = sorted(r[0] for r in dictionary.select("n_tokens").distinct().collect())
     docs = with_tokens(texts, "abstract_text", "toks", "application_id", clean=True)
     grams = docs.select("application_id", F.explode(_ngrams(F.col("toks"), lengths)).alias("phrase"))
-    return grams.join(phrases, "phrase", "left_semi").distinct()
+    return grams.join(dictionary.select("phrase"), "phrase", "left_semi").distinct()
 
 
-def train_concept_tagger(train_texts: DataFrame, train_labels: DataFrame, vocabulary: DataFrame,
-                         min_support: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Learn ``P(cui | phrase in text)`` and the concept priors from tagged abstracts.
+def fit_concept_tagger(matches: DataFrame, labels: DataFrame, min_support: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Learn ``P(cui | phrase in text)`` and concept priors from phrase matches of tagged texts.
 
-    The phrase dictionary is the vocabulary plus the normalised labels of the training
-    tags. Returns ``(phrase_model, priors)`` with columns ``(phrase, cui, p)`` and ``(cui, p)``.
+    ``matches`` and ``labels`` cover the same training awards. Returns ``(model, priors)``
+    with columns ``(phrase, cui, p)`` and ``(cui, p)``.
     """
-    label_phrases = train_labels.select(F.array_join(tokens(F.col("term")), " ").alias("phrase")).filter(
-        F.col("phrase") != "")
-    phrases = vocabulary_phrases(vocabulary).select("phrase").unionByName(label_phrases).distinct()
-    phrases = phrases.withColumn("_n", F.size(F.split("phrase", " "))).checkpoint(eager=True)
-    lengths = sorted(r[0] for r in phrases.select("_n").distinct().collect())
-    matches = _phrase_matches(train_texts, phrases.select("phrase"), lengths).checkpoint(eager=True)
-    labels = train_labels.select("application_id", "cui").distinct()
+    labels = labels.select("application_id", "cui").distinct()
+    n_docs = labels.select(F.count_distinct("application_id").cast("double")).scalar()
     doc_freq = matches.groupBy("phrase").agg(F.count(F.lit(1)).alias("_df"))
     joint = matches.join(labels, "application_id").groupBy("phrase", "cui").agg(F.count(F.lit(1)).alias("_c"))
     model = (joint.join(doc_freq, "phrase").filter(F.col("_c") >= int(min_support))
              .select("phrase", "cui", (F.col("_c") / F.col("_df")).alias("p")))
-    n_docs = train_texts.select(F.count(F.lit(1)).cast("double")).scalar()
     priors = labels.groupBy("cui").agg((F.count(F.lit(1)) / n_docs).alias("p"))
     return model, priors
 
@@ -137,16 +140,21 @@ def predict_concepts(texts: DataFrame, model: DataFrame, priors: DataFrame, max_
     (mean labels) / ``prior_floor`` concepts qualify; they are fetched as literals and
     attached with ``explode``.
     """
-    phrases = model.select("phrase").distinct().withColumn("_n", F.size(F.split("phrase", " ")))
-    lengths = sorted(r[0] for r in phrases.select("_n").distinct().collect())
-    matches = _phrase_matches(texts, phrases.select("phrase"), lengths)
+    phrases = model.select("phrase").distinct().withColumn("n_tokens", F.size(F.split("phrase", " ")))
+    return predict_from_matches(texts.select("application_id"), phrase_matches(texts, phrases), model, priors,
+                                max_per_award, min_score, prior_floor)
+
+
+def predict_from_matches(awards: DataFrame, matches: DataFrame, model: DataFrame, priors: DataFrame,
+                         max_per_award: int = 30, min_score: float = 0.05, prior_floor: float = 0.2) -> DataFrame:
+    """Predictions for ``awards`` from their already computed phrase matches."""
     evidence = matches.join(model, "phrase").groupBy("application_id", "cui").agg(F.max("p").alias("score"))
     common = priors.filter(F.col("p") >= F.lit(prior_floor)).collect()
     scored = evidence
     if common:
         offers = F.array(*[F.struct(F.lit(r["cui"]).alias("cui"), F.lit(float(r["p"])).alias("score"))
                            for r in common])
-        from_priors = texts.select("application_id", F.explode(offers).alias("_o")).select(
+        from_priors = awards.select("application_id", F.explode(offers).alias("_o")).select(
             "application_id", "_o.cui", "_o.score")
         scored = evidence.unionByName(from_priors)
     scored = scored.groupBy("application_id", "cui").agg(F.max("score").alias("score"))

@@ -74,6 +74,15 @@ class Derived:
     def disp(self) -> DataFrame:
         return trends.dispersion(self.term_years)
 
+    def shared_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """``(award years, concept tags, year totals)`` checkpointed once for jobs that write
+        several tables, so the tag parse and the award upsert are not recomputed per table."""
+        award_years = self.awards.select("application_id", "fy").checkpoint(eager=True)
+        concept_tags = tags.valid_concepts(self.tags).select("application_id", "cui", "term").checkpoint(eager=True)
+        processed = trends.processed_awards(award_years, self.raw.batch_items, self.raw.batches,
+                                            self.raw.result_files)
+        return award_years, concept_tags, trends.count_year(processed)
+
     def table_path(self, name: str) -> str:
         return f"{warehouse_dir(self.spark, self.data_dir)}/{name}"
 
@@ -177,22 +186,25 @@ def count_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept totals and their share of all processed awards; writes ``count_term``."""
     d = Derived(spark, data_dir)
-    years = d.write(d.years, "count_year")
-    return d.write(trends.count_term(d.tags, years), "count_term")
+    _, concept_tags, years = d.shared_inputs()
+    years = d.write(years, "count_year")
+    return d.write(trends.count_term(concept_tags, years), "count_term")
 
 
 def count_term_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and concept: label, tagged awards and share; writes ``count_term_year``."""
     d = Derived(spark, data_dir)
-    years = d.write(d.years, "count_year")
-    return d.write(trends.count_term_year(d.tags, d.awards, years), "count_term_year")
+    award_years, concept_tags, years = d.shared_inputs()
+    years = d.write(years, "count_year")
+    return d.write(trends.count_term_year(concept_tags, award_years, years), "count_term_year")
 
 
 def dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility of each concept's yearly share; writes ``dispersion``."""
     d = Derived(spark, data_dir)
-    years = d.write(d.years, "count_year")
-    term_years = d.write(trends.count_term_year(d.tags, d.awards, years), "count_term_year")
+    award_years, concept_tags, years = d.shared_inputs()
+    years = d.write(years, "count_year")
+    term_years = d.write(trends.count_term_year(concept_tags, award_years, years), "count_term_year")
     return d.write(trends.dispersion(term_years), "dispersion")
 
 
@@ -203,10 +215,11 @@ def build_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     fails the job before any table is written. Later tables read the ones just written.
     """
     d = Derived(spark, data_dir)
-    years_df = d.years.checkpoint(eager=True)
+    award_years, concept_tags, years_df = d.shared_inputs()
+    years_df = years_df.checkpoint(eager=True)
     years = d.write(years_df, "count_year")
-    term_counts = d.write(trends.count_term(d.tags, years), "count_term")
-    term_years = d.write(trends.count_term_year(d.tags, d.awards, years), "count_term_year")
+    term_counts = d.write(trends.count_term(concept_tags, years), "count_term")
+    term_years = d.write(trends.count_term_year(concept_tags, award_years, years), "count_term_year")
     disp = d.write(trends.dispersion(term_years), "dispersion")
     rows = [(name, df.count()) for name, df in
             (("count_year", years), ("count_term", term_counts), ("count_term_year", term_years),
@@ -523,19 +536,23 @@ def concept_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted concepts for awards the outside tagger has not tagged; writes the held-out F1.
 
     A fifth of the training awards, chosen by a hash of their id, is held out: a model
-    trained on the rest predicts them and their micro-F1 is written to the
-    ``concept_tagger_eval`` table. The served predictions come from a model trained on
-    all training awards.
+    fitted on the rest predicts them and their micro-F1 is written to the
+    ``concept_tagger_eval`` table. The served predictions come from a model fitted on
+    all training awards. Phrase matches of the training texts are computed once.
     """
     d = Derived(spark, data_dir)
     train_texts, labels, targets = _tagger_inputs(d)
-    train_texts = train_texts.checkpoint(eager=True)
+    labels = labels.checkpoint(eager=True)
+    dictionary = models.phrase_dictionary(d.raw.vocabulary, labels).checkpoint(eager=True)
+    matches = models.phrase_matches(train_texts, dictionary).checkpoint(eager=True)
     held = F.pmod(F.xxhash64("application_id", F.lit("held-out")), F.lit(5)) == 0
-    fit_texts, test_texts = train_texts.filter(~held), train_texts.filter(held)
-    model, priors = models.train_concept_tagger(fit_texts, labels.join(fit_texts, "application_id", "left_semi"),
-                                                d.raw.vocabulary)
-    f1 = models.micro_f1(models.predict_concepts(test_texts, model, priors),
-                         labels.join(test_texts, "application_id", "left_semi"))
-    d.write(spark.createDataFrame([(float(f1),)], "micro_f1 double"), "concept_tagger_eval")
-    model, priors = models.train_concept_tagger(train_texts, labels, d.raw.vocabulary)
+    fit_labels, test_labels = labels.filter(~held), labels.filter(held)
+    fit_phrases = models.phrase_dictionary(d.raw.vocabulary, fit_labels).select("phrase")
+    fit_matches = matches.filter(~held).join(fit_phrases, "phrase", "left_semi")
+    model, priors = models.fit_concept_tagger(fit_matches, fit_labels)
+    test_awards = test_labels.select("application_id").distinct()
+    predicted = models.predict_from_matches(test_awards, matches.filter(held), model, priors)
+    d.write(spark.createDataFrame([(float(models.micro_f1(predicted, test_labels)),)], "micro_f1 double"),
+            "concept_tagger_eval")
+    model, priors = models.fit_concept_tagger(matches, labels)
     return models.predict_concepts(targets, model, priors)
