@@ -42,10 +42,6 @@ class Derived:
     def result_files(self) -> DataFrame:
         return tags.registered_files(self.raw.result_files, self.raw.batches)
 
-    @cached_property
-    def parsed(self) -> DataFrame:
-        return tags.file_rows(self.raw.tag_lines, self.result_files)
-
     @cached_property
     def tags(self) -> DataFrame:
         return tags.load_term_files(self.raw.tag_lines, self.result_files)

@@ -108,3 +108,13 @@ def test_replace_terms(golden, spark):
     out = replace_groups(golden["tags"], new, "application_id")
     assert _rows(out.filter("application_id = 1"), "cui") == [("C3",)]
     assert out.filter("application_id != 1").count() == golden["tags"].filter("application_id != 1").count()
+
+
+def test_record_submissions(golden, spark):
+    sent = spark.createDataFrame([(3, "/jobs/3")], "id bigint, path string")
+    out = {r["id"]: (r["submitted"], r["done"], r["path"]) for r in
+           batching.record_submissions(golden["batches"], sent).collect()}
+    assert out == {1: (True, True, "/jobs/1"), 2: (True, False, "/jobs/2"), 3: (True, False, "/jobs/3")}
+    unknown = spark.createDataFrame([(42, "/jobs/42")], "id bigint, path string")
+    with pytest.raises(Exception, match="unknown batch id"):
+        batching.record_submissions(golden["batches"], unknown).collect()
