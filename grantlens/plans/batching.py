@@ -87,10 +87,11 @@ def export_batch_files(batch_items: DataFrame, batches: DataFrame, abstracts: Da
 def write_batch_files(lines: DataFrame, out_dir: str) -> None:
     """Write one text file per batch: ``<out_dir>/file_name=batch-NNNN.txt/part-*.txt``.
 
-    Batches hold at most ``size`` lines, so one task per batch is bounded.
+    ``out_dir`` must not exist yet. Batches hold at most ``size`` lines, so one task per
+    batch is bounded.
     """
     (lines.select("file_name", "line").repartition("file_name")
-     .write.mode("overwrite").partitionBy("file_name").text(out_dir))
+     .write.mode("errorifexists").partitionBy("file_name").text(out_dir))
 
 
 def select_batches_to_submit(batches: DataFrame, limit: int = DEFAULT_SUBMIT_LIMIT) -> DataFrame:

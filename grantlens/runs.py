@@ -2,14 +2,18 @@
 
 ``data_dir`` holds the raw tables (see :mod:`grantlens.sources.raw`). Each function
 builds its plan from the raw tables, so its work grows with them. Jobs that write
-tables write under :func:`grantlens.session.warehouse_dir` (inside the session's
-``spark.checkpoint.dir``) and return what they wrote, read back.
+tables write a new version folder under :func:`grantlens.session.warehouse_dir`
+(inside the session's ``spark.checkpoint.dir``), never deleting earlier versions, and
+return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ class Derived:
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawInputs(spark, data_dir)
+        # Sortable and unique: tables written in this run go to new version folders.
+        self.run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
     @cached_property
     def awards(self) -> DataFrame:
@@ -82,12 +88,29 @@ class Derived:
     def table_path(self, name: str) -> str:
         return f"{warehouse_dir(self.spark, self.data_dir)}/{name}"
 
+    def version_path(self, name: str) -> str:
+        """This run's version folder of table ``name``; readers take the newest version."""
+        return f"{self.table_path(name)}/run={self.run_id}"
+
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name`` (replacing it) and return it read back."""
-        path = self.table_path(name)
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as a new version of table ``name`` and return it read back.
+
+        Earlier versions are left in place (nothing is deleted); the new one replaces
+        them for readers of :meth:`latest`.
+        """
+        path = self.version_path(name)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def latest(self, name: str) -> DataFrame | None:
+        """The newest version of table ``name`` written by an earlier run, or None."""
+        try:
+            versions = self.spark.read.parquet(self.table_path(name))
+        except AnalysisException:
+            return None
+        newest = versions.filter(F.col("run") != self.run_id).select(F.max("run")).first()[0]
+        return None if newest is None else versions.filter(F.col("run") == newest).drop("run")
+
 
 # Loading -----------------------------------------------------------------------------
 
@@ -143,23 +166,14 @@ def load_pending_results(spark: SparkSession, data_dir: str) -> DataFrame:
     The starting tag table is the one written by an earlier load, or empty.
     """
     d = Derived(spark, data_dir)
-    start = _existing_table(d, "award_term")
+    start = d.latest("award_term")
     if start is None:
         start = spark.createDataFrame([], d.tags.schema)
     new_tags, new_batches = tags.load_pending_results(start, d.raw.tag_lines, d.raw.result_files, d.raw.batches)
-    # The new tag table replaces the one it was derived from: checkpoint first so the
-    # write no longer reads the path it overwrites.
-    d.write(new_tags.checkpoint(eager=True), "award_term")
+    d.write(new_tags, "award_term")
     return d.write(new_batches, "batch")
 
 
-def _existing_table(d: Derived, name: str) -> DataFrame | None:
-    try:
-        return d.spark.read.parquet(d.table_path(name))
-    except Exception:
-        return None
-
-
 def tags_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current tag of an existing award with the award's fiscal year."""
     d = Derived(spark, data_dir)
@@ -282,7 +296,7 @@ def assign_and_export_batches(spark: SparkSession, data_dir: str,
     d = Derived(spark, data_dir)
     assignment = assign_batches(spark, data_dir, size)
     lines = d.write(batching.export_lines(assignment, d.abstracts), "batch_lines")
-    batching.write_batch_files(lines, d.table_path("batch_files"))
+    batching.write_batch_files(lines, d.version_path("batch_files"))
     return lines
 
 
@@ -295,7 +309,7 @@ def export_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the input files of batches that are not done; returns their lines."""
     d = Derived(spark, data_dir)
     lines = d.write(batching.export_batch_files(d.raw.batch_items, d.raw.batches, d.abstracts), "resubmit_lines")
-    batching.write_batch_files(lines, d.table_path("resubmit_files"))
+    batching.write_batch_files(lines, d.version_path("resubmit_files"))
     return lines
 
 

@@ -1,29 +1,36 @@
 """Per-epoch delta folders written from ``foreachBatch``.
 
-A micro-batch writes only its own rows to ``<table_dir>/epoch=<batch_id>``. A retried
-epoch overwrites the same folder with the same rows, so together with the stream
-checkpoint every arrival is applied exactly once. Readers merge all deltas (the
-``epoch`` partition column tells them apart), which keeps each micro-batch's write
-proportional to what arrived rather than to the whole table.
+A micro-batch writes only its own rows to ``<table_dir>/epoch=<batch_id>/attempt=<id>``,
+a folder no earlier attempt used, so nothing is ever overwritten or deleted. A
+retried epoch recomputes the same rows from the same input; readers keep one
+complete attempt per epoch (the file committer publishes an attempt's files only
+when its write succeeds). Together with the stream checkpoint every arrival is
+applied exactly once, and each micro-batch writes in proportion to what arrived.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_delta(df: DataFrame, table_dir: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir}/epoch={int(epoch)}")
+    df.write.mode("errorifexists").parquet(f"{table_dir}/epoch={int(epoch)}/attempt=a{uuid.uuid4().hex}")
 
 
 def read_deltas(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    """All deltas of a table with their ``epoch``; None before the first epoch."""
+    """All deltas of a table with their ``epoch`` (one attempt per epoch); None before the first."""
     try:
-        return spark.read.parquet(table_dir)
-    except Exception:
+        deltas = spark.read.parquet(table_dir)
+    except AnalysisException:
         if schema is None:
             return None
         return spark.createDataFrame([], schema + ", epoch int")
+    chosen = deltas.select("epoch", "attempt").distinct().groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return deltas.join(chosen, ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def run_to_end(stream_writer, checkpoint: str) -> None:
