@@ -48,7 +48,7 @@ def assign_batches(eligible: DataFrame, batches: DataFrame, size: int = DEFAULT_
         raise ValueError("size must be a positive integer")
     top = batches.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
     ranked = consecutive_rank(eligible.select("application_id"), "application_id", "rank")
-    batch_id = top + F.lit(1) + F.floor((F.col("rank") - F.lit(1)) / F.lit(int(size))).cast("bigint")
+    batch_id = top + F.lit(1) + F.expr(f"(rank - 1) div {int(size)}")
     return ranked.select("application_id", batch_id.alias("batch_id"))
 
 

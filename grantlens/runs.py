@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.operators.checks import require_empty
-from grantlens.operators.paging import page_json
 from grantlens.plans import (analytics, batching, catalog, graph, loading, models, quality, search, tags, text_match,
                              trends)
 from grantlens.sources import catalog as catalog_source
@@ -260,11 +259,6 @@ def query_dispersion(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return search.query_dispersion(Derived(spark, data_dir).disp, **params)
 
 
-def query_term_years_json(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """The trend page serialised as ``{"results": [...]}``."""
-    return page_json(query_term_years(spark, data_dir, **params))
-
-
 def trend_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the yearly share series of two common concepts, highest share first."""
     return query_term_years(spark, data_dir, term=["Humans", "Research Subjects"], sort="-prop")

@@ -94,3 +94,14 @@ def test_refresh_decisions(spark):
     assert newest["newer.zip"] == "/d/newer.zip" and newest["missing.zip"] is None
     listing = archive_listing(files, "*er.zip")
     assert sorted(r["path"] for r in listing.collect()) == ["/d/newer.zip", "/d/older.zip", "/e/newer.zip"]
+
+
+def test_upsert_inserts_and_overwrites_but_never_deletes(spark):
+    from grantlens.operators.latest import latest_per_key, upsert
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
+    new_rows = spark.createDataFrame([(2, "B", 1), (2, "BB", 2), (4, "d", 1)], "k int, v string, pos int")
+    new = latest_per_key(new_rows, ["k"], ["pos"]).drop("pos")
+    got = sorted(tuple(r) for r in upsert(old, new, ["k"]).collect())
+    assert got == [(1, "a"), (2, "BB"), (3, "c"), (4, "d")]
+    again = sorted(tuple(r) for r in upsert(upsert(old, new, ["k"]), new, ["k"]).collect())
+    assert again == got
