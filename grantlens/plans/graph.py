@@ -81,6 +81,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_
     trans = trans.checkpoint(eager=True)
     vertices = out_weight.select(F.col("src").alias("cui")).checkpoint(eager=True)
     n = vertices.count()
+    if n == 0:
+        return vertices.withColumn("rank", F.lit(None).cast("double"))
     zero = vertices.select("cui", F.lit(0.0).alias("_c"))
 
     def step(ranks: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def term_share_forecast(term_years: DataFrame) -> DataFrame:
 
 # Trend-shape clusters -----------------------------------------------------------------
 
-def trend_shape_clusters(term_years: DataFrame, k: int = 6, min_years: int = 3, seed: int = 7) -> DataFrame:
+def trend_shape_clusters(term_years: DataFrame, k: int = 6, min_years: int = 1, seed: int = 7) -> DataFrame:
     """Cluster concepts by the shape of their yearly share curve.
 
     Each concept with at least ``min_years`` years becomes a vector over all fiscal years

@@ -119,3 +119,9 @@ def test_near_duplicates_against_exact_jaccard(spark):
             assert (a, b) in got
         if (a, b) in got:
             assert j >= 0.7 and abs(got[(a, b)] - j) <= 0.1
+
+
+def test_graph_queries_on_an_empty_graph(spark):
+    edges = spark.createDataFrame([], "cui_a string, cui_b string, awards long")
+    assert graph.pagerank(edges).count() == 0
+    assert graph.connected_components(edges).count() == 0
