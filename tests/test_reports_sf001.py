@@ -73,3 +73,42 @@ def test_build_aggregates_counts(spark, sf001):
     for name, sql in (("count_year", trends.COUNT_YEAR_SQL), ("count_term", trends.COUNT_TERM_SQL),
                       ("count_term_year", trends.COUNT_TERM_YEAR_SQL), ("dispersion", trends.DISPERSION_SQL)):
         assert got[name] == con.execute(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
+
+
+def _exact_near_duplicates(con):
+    """All abstract pairs with Jaccard >= 0.7 over 3-word shingles, by an inverted index."""
+    import itertools
+    import re
+    from collections import defaultdict
+
+    sets = {}
+    for app, text in con.execute(loading.ABSTRACT_TABLE_SQL).fetchall():
+        toks = re.findall(r"[^\W_]+", text.lower()) if text is not None else []
+        if len(toks) >= 3:
+            sets[app] = frozenset(" ".join(toks[i:i + 3]) for i in range(len(toks) - 2))
+    index = defaultdict(list)
+    for app, s in sets.items():
+        for x in s:
+            index[x].append(app)
+    common = {x for x, ids in index.items() if len(ids) >= 200}
+    pairs = set()
+    for x, ids in index.items():
+        if x not in common:
+            pairs.update(itertools.combinations(sorted(ids), 2))
+    only_common = sorted(a for a, s in sets.items() if s <= common)
+    pairs.update(itertools.combinations(only_common, 2))
+    out = {}
+    for a, b in pairs:
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.7:
+            out[(a, b)] = j
+    return sets, out
+
+
+def test_near_duplicates_against_brute_force(spark, sf001):
+    sets, exact = _exact_near_duplicates(duck(sf001))
+    got = {(r["id_a"], r["id_b"]): r["similarity"] for r in runs.near_duplicate_abstracts(spark, sf001).collect()}
+    assert {p for p, j in exact.items() if j >= 0.9} <= set(got)
+    for (a, b), sim in got.items():
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        assert j >= 0.7 and abs(sim - j) <= 0.1
