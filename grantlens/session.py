@@ -64,7 +64,11 @@ def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
     The name is derived from the input folder, so reruns over the same inputs write
     (and overwrite) the same tables.
     """
-    root = checkpoint_dir(spark).rstrip("/")
+    # The configured root, not the per-application folder Spark creates under it, so
+    # later sessions find the tables earlier ones wrote.
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = (configured or checkpoint_dir(spark)).rstrip("/")
+    checkpoint_dir(spark)
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{root}/warehouse/{base}-{tag}"
