@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions.parsing import strip_unicode
-from grantlens.plans.loading import AWARD_TABLE_SQL
+from grantlens.plans.loading import _STRIP_SQL, ABSTRACT_TABLE_SQL, AWARD_TABLE_SQL
 from grantlens.plans.tags import TAG_TABLE_SQL, valid_concepts
 from grantlens.plans.trends import COUNT_TERM_YEAR_BODY_SQL, COUNT_YEAR_BODY_SQL, PROCESSED_AWARDS_BODY_SQL
 
@@ -287,3 +287,23 @@ SHARED_LABELS_SQL = _CTES + """
 SELECT term, count(DISTINCT cui) AS n_cuis, list_sort(list(DISTINCT cui)) AS cuis
 FROM tags WHERE cui <> '' GROUP BY term HAVING count(DISTINCT cui) > 1
 """
+PROJECT_TERMS_TAG_OVERLAP_SQL = _CTES + """
+SELECT application_id, len(own) AS n_own, len(tagged) AS n_tagged,
+       len(list_intersect(own, tagged)) AS n_both,
+       CASE WHEN len(list_distinct(list_concat(own, tagged))) > 0
+            THEN len(list_intersect(own, tagged)) / len(list_distinct(list_concat(own, tagged))) END AS jaccard
+FROM (
+  SELECT p.application_id, list_distinct(a.project_terms) AS own,
+         coalesce((SELECT list(DISTINCT lower(t.term)) FROM tags t
+                   WHERE t.application_id = p.application_id AND t.cui <> ''), []) AS tagged
+  FROM processed p JOIN award a USING (application_id)
+)
+"""
+DUPLICATE_ABSTRACTS_SQL = f"""
+WITH abstract AS ({ABSTRACT_TABLE_SQL}),
+kept AS (SELECT application_id, {_STRIP_SQL.format(x="abstract_text")} AS body FROM abstract
+         WHERE abstract_text IS NOT NULL)
+SELECT application_id, min(application_id) OVER (PARTITION BY body) AS group_id,
+       count(*) OVER (PARTITION BY body) AS group_size
+FROM kept WHERE body <> '' QUALIFY count(*) OVER (PARTITION BY body) > 1
+"""

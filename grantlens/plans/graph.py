@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.plans.tags import valid_concepts
+from grantlens.plans.tags import TAG_TABLE_SQL, valid_concepts
 from grantlens.session import checkpoint_dir
 
 
@@ -101,3 +101,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_
             F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         if delta is None or delta < tol:
             return ranks
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+TERM_COOCCURRENCE_SQL = f"""
+WITH tags AS ({TAG_TABLE_SQL}), t AS (SELECT DISTINCT application_id, cui FROM tags WHERE cui <> '')
+SELECT a.cui AS cui_a, b.cui AS cui_b, count(*) AS awards
+FROM t a JOIN t b ON a.application_id = b.application_id AND a.cui < b.cui
+GROUP BY a.cui, b.cui HAVING count(*) >= 5
+"""

@@ -187,3 +187,13 @@ ABSTRACT_TABLE_SQL = (
     "SELECT application_id, abstract_text FROM abstract_rows QUALIFY row_number() OVER "
     "(PARTITION BY application_id ORDER BY archive DESC, member DESC, row_no DESC) = 1"
 )
+
+AWARD_UPDATES_SQL = (
+    "SELECT application_id, count(*) AS n_rows, count(DISTINCT (" + ", ".join(EXPORT_FIELDS) + ")) AS versions, "
+    "arg_min(archive, (archive, member, row_no)) AS first_archive, "
+    "arg_max(archive, (archive, member, row_no)) AS last_archive, "
+    "list_sort(list_filter([" + ", ".join(
+        f"CASE WHEN arg_min_null({c}, (archive, member, row_no)) IS DISTINCT FROM arg_max_null({c}, (archive, member, row_no)) "
+        f"THEN '{c}' END" for c in EXPORT_FIELDS) + "], lambda x: x IS NOT NULL)) AS changed "
+    "FROM award_rows GROUP BY application_id HAVING count(*) > 1"
+)

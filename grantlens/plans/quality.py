@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.text import normalized_phrase
+from grantlens.plans.loading import ABSTRACT_TABLE_SQL, AWARD_TABLE_SQL
 from grantlens.plans.tags import TAG_TABLE_SQL, valid_concepts
+from grantlens.plans.trends import PROCESSED_AWARDS_BODY_SQL
 
 
 def key_violations(batch_items: DataFrame, batches: DataFrame, parsed: DataFrame, result_files: DataFrame,
@@ -110,3 +112,18 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'file_without_batch', batch_id FROM result_files WHERE batch_id NOT IN (SELECT id FROM batches)
 )
 """
+PROCESSING_FUNNEL_BY_YEAR_SQL = f"""
+WITH award AS ({AWARD_TABLE_SQL}), abstract AS ({ABSTRACT_TABLE_SQL}), tags AS ({TAG_TABLE_SQL}),
+processed AS ({PROCESSED_AWARDS_BODY_SQL}),
+eligible AS (
+  SELECT a.application_id FROM award a JOIN abstract b USING (application_id)
+  WHERE a.activity = 'R01' AND a.application_type = 1 AND b.abstract_text IS NOT NULL AND b.abstract_text <> ''
+    AND a.application_id NOT IN (SELECT application_id FROM batch_items))
+SELECT a.fy, count(*) AS awards,
+       count(*) FILTER (WHERE a.activity = 'R01' AND a.application_type = 1) AS r01_new,
+       count(*) FILTER (WHERE a.application_id IN (SELECT application_id FROM eligible)) AS eligible,
+       count(*) FILTER (WHERE a.application_id IN (SELECT application_id FROM batch_items)) AS batched,
+       count(*) FILTER (WHERE a.application_id IN (SELECT application_id FROM processed)) AS processed,
+       count(*) FILTER (WHERE a.application_id IN (SELECT application_id FROM tags WHERE cui <> '')) AS tagged
+FROM award a GROUP BY a.fy
+"""

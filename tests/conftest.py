@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -55,6 +56,8 @@ def duck(data_dir: str):
 def _norm(v, digits: int = 9):
     if v is None:
         return None
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, digits)
     if isinstance(v, Decimal):
