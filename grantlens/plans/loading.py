@@ -197,3 +197,32 @@ AWARD_UPDATES_SQL = (
         f"THEN '{c}' END" for c in EXPORT_FIELDS) + "], lambda x: x IS NOT NULL)) AS changed "
     "FROM award_rows GROUP BY application_id HAVING count(*) > 1"
 )
+
+
+def _valid_sql(name: str, kind: str) -> str | None:
+    v = name
+    if kind == "int":
+        forms = NULL_FORMS.get(name, ())
+        extra = f" OR {v} IN ({', '.join(repr(f) for f in forms)})" if forms else ""
+        return (f"({v} IS NULL OR {v} = ''{extra} OR (regexp_full_match({v}, '[+-]?[0-9]+') "
+                f"AND TRY_CAST({v} AS INTEGER) IS NOT NULL))")
+    if kind == "flag":
+        forms = ", ".join(f"'{f}'" for f in P.TRUE_FORMS + P.FALSE_FORMS)
+        return f"({v} IS NULL OR {v} = '' OR {v} IN ({forms}))"
+    if kind == "date":
+        return (f"({v} IS NULL OR {v} = '' OR (regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+                f"AND try_strptime({v}, '%m/%d/%Y') IS NOT NULL) OR "
+                f"(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T00:00:00)?') "
+                f"AND TRY_CAST(left({v}, 10) AS DATE) IS NOT NULL))")
+    if kind == "decimal":
+        return (f"({v} IS NULL OR {v} = '' OR (regexp_full_match({v}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+                f"AND TRY_CAST({v} AS DECIMAL(30,2)) IS NOT NULL))")
+    if kind == "list":
+        return f"({v} IS NOT NULL)"
+    return None
+
+
+VALIDATE_AWARD_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT archive, member, row_no, application_id, '{n}' AS column_name, {n} AS value FROM award_rows "
+    f"WHERE NOT {_valid_sql(n, k)}"
+    for n, k in AWARD_COLUMNS if _valid_sql(n, k) is not None)

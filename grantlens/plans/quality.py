@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.text import normalized_phrase
 from grantlens.plans.loading import ABSTRACT_TABLE_SQL, AWARD_TABLE_SQL
-from grantlens.plans.tags import TAG_TABLE_SQL, valid_concepts
+from grantlens.plans.tags import PARSED_TAG_LINES_SQL, TAG_TABLE_SQL, valid_concepts
 from grantlens.plans.trends import PROCESSED_AWARDS_BODY_SQL
 
 
@@ -127,3 +127,15 @@ SELECT a.fy, count(*) AS awards,
        count(*) FILTER (WHERE a.application_id IN (SELECT application_id FROM tags WHERE cui <> '')) AS tagged
 FROM award a GROUP BY a.fy
 """
+KEY_VIOLATIONS_SQL = f"""
+WITH award AS ({AWARD_TABLE_SQL}), parsed AS ({PARSED_TAG_LINES_SQL}), processed AS ({PROCESSED_AWARDS_BODY_SQL})
+SELECT 'dangling_batch' AS check_name, CAST(application_id AS VARCHAR) AS subject, CAST(1 AS BIGINT) AS n
+FROM batch_items WHERE batch_id IS NULL OR batch_id NOT IN (SELECT id FROM batches)
+UNION ALL
+SELECT 'duplicate_tag', concat_ws('|', batch_id, application_id, cui), count(*) FROM parsed
+GROUP BY batch_id, application_id, cui HAVING count(*) > 1
+UNION ALL
+SELECT 'unknown_result_batch', CAST(batch_id AS VARCHAR), 1 FROM result_files WHERE batch_id NOT IN (SELECT id FROM batches)
+UNION ALL
+SELECT 'null_fy_processed', CAST(application_id AS VARCHAR), 1 FROM processed WHERE fy IS NULL
+"""

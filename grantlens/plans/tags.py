@@ -151,3 +151,21 @@ TAGS_WITH_YEAR_SQL = f"""
 WITH award AS ({AWARD_TABLE_SQL}), tags AS ({TAG_TABLE_SQL})
 SELECT t.application_id, t.cui, t.term, t.score, a.fy FROM tags t JOIN award a USING (application_id)
 """
+
+PENDING_RESULTS_BATCHES_SQL = """
+SELECT id, submitted,
+       coalesce(done, false) OR (coalesce(submitted, false) AND NOT coalesce(done, false) AND path IS NOT NULL
+                                 AND id IN (SELECT batch_id FROM result_files)) AS done,
+       path
+FROM batches
+"""
+ARRIVAL_ORDER_TAGS_SQL = f"""
+SELECT application_id, cui, term, score, type, misc, location, path FROM (
+  SELECT p.*, f.fetched_at,
+         max((f.fetched_at, p.batch_id)) OVER (PARTITION BY p.application_id) AS top_arrival
+  FROM ({PARSED_TAG_LINES_SQL}) p JOIN result_files f USING (batch_id)
+) WHERE (fetched_at, batch_id) = top_arrival
+"""
+DISTINCT_AWARDS_PER_CONCEPT_SQL = f"""
+SELECT cui, count(DISTINCT application_id) AS awards FROM ({PARSED_TAG_LINES_SQL}) WHERE cui <> '' GROUP BY cui
+"""
