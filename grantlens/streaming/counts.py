@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.sources.tag_lines import parse_tag_lines
-from grantlens.streaming.deltas import read_deltas, run_to_end, write_delta
+from grantlens.streaming.deltas import read_version, run_to_end, write_delta
 
 
 def term_count_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
@@ -34,6 +34,7 @@ def term_count_stream(spark: SparkSession, source_dir: str, table_dir: str, chec
 
 def current_term_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The counts published by the last micro-batch."""
-    versions = read_deltas(spark, table_dir, "cui string, awards bigint")
-    top = versions.select(F.max("epoch")).first()[0]
-    return versions.filter(F.col("epoch") == top).select("cui", "awards")
+    latest = read_version(spark, table_dir)
+    if latest is None:
+        return spark.createDataFrame([], "cui string, awards bigint")
+    return latest.select("cui", "awards")

@@ -30,7 +30,7 @@ from grantlens.operators.latest import last_source_wins
 from grantlens.plans.tags import TAG_COLUMNS, duplicate_tags
 from grantlens.plans.trends import count_year
 from grantlens.sources.tag_lines import parse_tag_lines
-from grantlens.streaming.deltas import read_deltas, run_to_end, write_delta
+from grantlens.streaming.deltas import read_deltas, read_version, run_to_end, write_delta
 
 def _arrival():
     """Arrival order of result files: fetch time, then batch id."""
@@ -40,15 +40,6 @@ _TAG_SCHEMA = ("application_id bigint, cui string, term string, score string, ty
                "location string, path string, fetched_at timestamp, batch_id bigint")
 
 
-def _latest_version(spark: SparkSession, table_dir: str, before: int) -> DataFrame | None:
-    versions = read_deltas(spark, table_dir)
-    if versions is None:
-        return None
-    versions = versions.filter(F.col("epoch") < before)
-    top = versions.select(F.max("epoch")).first()[0]
-    return None if top is None else versions.filter(F.col("epoch") == top).drop("epoch")
-
-
 def current_tags(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
     """The tag table after all micro-batches (or those before epoch ``before``)."""
     deltas = read_deltas(spark, f"{table_dir}/tags", _TAG_SCHEMA)
@@ -96,7 +87,7 @@ def _update_counts(spark: SparkSession, epoch: int, table_dir: str, new_rows: Da
         return (df.filter(F.col("cui") != "").select("application_id", "cui", "term").join(years_of, "application_id")
                 .groupBy("fy", "cui", "term").agg((F.count(F.lit(1)) * F.lit(sign)).alias("n")))
 
-    old_counts = _latest_version(spark, f"{table_dir}/term_counts", epoch)
+    old_counts = read_version(spark, f"{table_dir}/term_counts", epoch)
     parts = [signed(current, 1), signed(replaced, -1)]
     if old_counts is not None:
         parts.append(old_counts.select("fy", "cui", "term", "n"))
@@ -105,7 +96,7 @@ def _update_counts(spark: SparkSession, epoch: int, table_dir: str, new_rows: Da
         merged = merged.unionByName(p)
     term_counts = merged.groupBy("fy", "cui", "term").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
 
-    old_years = _latest_version(spark, f"{table_dir}/year_counts", epoch)
+    old_years = read_version(spark, f"{table_dir}/year_counts", epoch)
     initially_done = batches.filter(F.coalesce(F.col("done"), F.lit(False))).select(F.col("id").alias("batch_id"))
     already_done = done_batch_ids(spark, table_dir, before=epoch).unionByName(initially_done)
     if old_years is None:
@@ -149,8 +140,8 @@ def current_batches(spark: SparkSession, batches: DataFrame, table_dir: str) ->
 
 def current_count_term_year(spark: SparkSession, table_dir: str) -> DataFrame:
     """``count_term_year`` as of the last micro-batch, from the maintained counts."""
-    counts = _latest_version(spark, f"{table_dir}/term_counts", 1 << 30)
-    years = _latest_version(spark, f"{table_dir}/year_counts", 1 << 30)
+    counts = read_version(spark, f"{table_dir}/term_counts")
+    years = read_version(spark, f"{table_dir}/year_counts")
     if counts is None or years is None:
         return spark.createDataFrame([], "fy int, cui string, term string, count bigint, prop double")
     per = counts.filter(F.col("fy").isNotNull()).groupBy("fy", "cui").agg(

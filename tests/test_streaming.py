@@ -74,3 +74,13 @@ def test_tag_stream_keeps_the_latest_arrival(spark):
                                      (10, False, False, None)], "id bigint, submitted boolean, done boolean, path string")
     done = {r["id"]: r["done"] for r in tag_stream.current_batches(spark, batches, f"{run}/state").collect()}
     assert done == {3: True, 7: True, 9: True, 10: False}
+
+
+def test_a_retried_epoch_is_read_once(spark):
+    from grantlens.streaming.deltas import read_deltas, write_delta
+    run = tempfile.mkdtemp(prefix="grantlens-stream-")
+    rows = spark.createDataFrame([(1, "x")], "k int, v string")
+    write_delta(rows, run, 0)
+    write_delta(rows, run, 1)
+    write_delta(rows, run, 1)  # a second complete attempt of epoch 1
+    assert sorted(tuple(r) for r in read_deltas(spark, run).collect()) == [(1, "x", 0), (1, "x", 1)]
