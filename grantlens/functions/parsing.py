@@ -20,9 +20,10 @@ DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 MDY_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 ISO_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T00:00:00)?$"
 
-# Python's str.strip() white space: \s, the information separators, NEL and the
-# Unicode space separators (no-break space, en/em spaces, ideographic space...).
-UNICODE_SPACE = r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]"
+# The white space Python's str.strip() removes: every code point whose isspace() is true
+# (ASCII space and controls, the information separators, NEL, no-break and other Unicode
+# spaces), derived from that rule.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
 
 def blank_to_null(c: Column) -> Column:
@@ -34,14 +35,12 @@ def _fail(kind: str, name: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"bad {kind} in {name}: '"), value, F.lit("'")))
 
 
-def _mdy_text(v: Column) -> Column:
-    return F.concat_ws("-", F.regexp_extract(v, MDY_RE, 3), F.regexp_extract(v, MDY_RE, 1),
-                       F.regexp_extract(v, MDY_RE, 2))
-
-
 def _date_value(v: Column) -> Column:
-    """Date from M/d/yyyy or yyyy-MM-dd[T00:00:00]; NULL when the text is not a real date."""
-    return (F.when(v.rlike(MDY_RE), F.try_to_date(_mdy_text(v), "yyyy-M-d"))
+    """Date from M/d/yyyy or yyyy-MM-dd[T00:00:00]; NULL when the text is not a real date.
+
+    The regexes fix the accepted shapes; the date parser then rejects impossible dates.
+    """
+    return (F.when(v.rlike(MDY_RE), F.try_to_date(v, "M/d/yyyy"))
             .when(v.rlike(ISO_RE), F.try_to_date(F.substring(v, 1, 10), "yyyy-MM-dd")))
 
 
@@ -79,8 +78,7 @@ def is_valid_date(c: Column) -> Column:
 
 def parse_date(c: Column, name: str) -> Column:
     v = blank_to_null(c)
-    d = _date_value(v)
-    return F.when(v.isNull(), F.lit(None).cast("date")).when(d.isNotNull(), d).otherwise(_fail("date", name, v))
+    return F.when(v.isNull(), F.lit(None).cast("date")).otherwise(F.coalesce(_date_value(v), _fail("date", name, v)))
 
 
 def is_valid_decimal(c: Column, precision: int = 30, scale: int = 2) -> Column:
@@ -95,8 +93,8 @@ def parse_decimal(c: Column, name: str, precision: int = 30, scale: int = 2) ->
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def split_delimited(c: Column, delimiter: str = ";") -> Column:

@@ -142,7 +142,8 @@ def award_updates(award_rows: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over the raw tables as views) for the typed tables above.
-_STRIP_SQL = r"regexp_replace({x}, '^[\s\x{{85}}\p{{Z}}\x{{1c}}-\x{{1f}}]+|[\s\x{{85}}\p{{Z}}\x{{1c}}-\x{{1f}}]+$', '', 'g')"
+_STRIP_SQL = (r"regexp_replace({x}, '^[\s\x{{0b}}\x{{85}}\p{{Z}}\x{{1c}}-\x{{1f}}]+|"
+              r"[\s\x{{0b}}\x{{85}}\p{{Z}}\x{{1c}}-\x{{1f}}]+$', '', 'g')")
 
 
 def _typed_sql(name: str, kind: str) -> str:
