@@ -56,3 +56,14 @@ def test_results_do_not_depend_on_partition_count(spark, core):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many and len(few) > 0
+
+
+def test_upsert_thins_keys_before_the_shuffle(spark, core):
+    plan = _plan(spark, core["awards"], "plan_awards")
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_tag_lines_are_split_once(spark, core):
+    core["tags"].createOrReplaceTempView("plan_tags")
+    physical = spark.sql("EXPLAIN SELECT * FROM plan_tags").first()[0]
+    assert physical.count("regexp_extract_all(") == 1
