@@ -26,8 +26,9 @@ def write_delta(df: DataFrame, table_dir: str, epoch: int) -> None:
     df.write.mode("errorifexists").parquet(f"{table_dir}/epoch={int(epoch)}/attempt=a{uuid.uuid4().hex}")
 
 
-def read_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest epoch's rows of a table written as one full version per epoch.
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None
+                   ) -> tuple[int, DataFrame] | None:
+    """``(epoch, rows)`` of the newest version of a table written as one full version per epoch.
 
     ``before`` limits the search to earlier epochs. The epoch is found from the file
     listing, so no job scans the data to pick it. None when there is no such version.
@@ -39,7 +40,14 @@ def read_version(spark: SparkSession, table_dir: str, before: int | None = None)
     epochs = {e for e in epochs if before is None or e < before}
     if not epochs:
         return None
-    return deltas.filter(F.col("epoch") == max(epochs)).drop("epoch")
+    top = max(epochs)
+    return top, deltas.filter(F.col("epoch") == top).drop("epoch")
+
+
+def read_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The rows of :func:`latest_version`, or None."""
+    found = latest_version(spark, table_dir, before)
+    return None if found is None else found[1]
 
 
 def read_deltas(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:

@@ -7,7 +7,8 @@ of the awards it names, so the current tag table keeps, per award, the rows of t
 latest-arriving file that names it. Each micro-batch writes
 
 * ``tags/epoch=N``: the valid rows of its files with their arrival key, then
-* ``done/epoch=N``: the ids of its batches, which are done from then on,
+* ``done/epoch=N``: the ids of its batches, which are done from then on, and every
+  few micro-batches ``tags_snapshot/epoch=N``: the whole current tag table,
 
 and, when counts are maintained, new versions of two small tables:
 
@@ -30,7 +31,7 @@ from grantlens.operators.latest import last_source_wins
 from grantlens.plans.tags import TAG_COLUMNS, duplicate_tags
 from grantlens.plans.trends import count_year
 from grantlens.sources.tag_lines import parse_tag_lines
-from grantlens.streaming.deltas import read_deltas, read_version, run_to_end, write_delta
+from grantlens.streaming.deltas import latest_version, read_deltas, read_version, run_to_end, write_delta
 
 def _arrival():
     """Arrival order of result files: fetch time, then batch id."""
@@ -40,15 +41,34 @@ _TAG_SCHEMA = ("application_id bigint, cui string, term string, score string, ty
                "location string, path string, fetched_at timestamp, batch_id bigint")
 
 
-def current_tags(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The tag table after all micro-batches (or those before epoch ``before``)."""
+def _tag_rows(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """Tag rows with their arrival key: the newest snapshot before ``before`` plus later deltas."""
     deltas = read_deltas(spark, f"{table_dir}/tags", _TAG_SCHEMA)
     if before is not None:
         deltas = deltas.filter(F.col("epoch") < before)
-    arrived = deltas.withColumn("_arrival", _arrival())
+    snapshot = latest_version(spark, f"{table_dir}/tags_snapshot", before)
+    if snapshot is None:
+        return deltas.drop("epoch")
+    at, rows = snapshot
+    return rows.unionByName(deltas.filter(F.col("epoch") > at).drop("epoch"))
+
+
+def current_tags(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """The tag table after all micro-batches (or those before epoch ``before``)."""
+    arrived = _tag_rows(spark, table_dir, before).withColumn("_arrival", _arrival())
     return last_source_wins(arrived, "application_id", "_arrival").select(*TAG_COLUMNS)
 
 
+def _snapshot(spark: SparkSession, table_dir: str, epoch: int) -> None:
+    """Write the tag table as of ``epoch`` (with arrival keys) as a new snapshot version.
+
+    Readers then merge this snapshot with later deltas only; nothing is deleted.
+    """
+    arrived = _tag_rows(spark, table_dir, epoch + 1).withColumn("_arrival", _arrival())
+    current = last_source_wins(arrived, "application_id", "_arrival").drop("_arrival")
+    write_delta(current, f"{table_dir}/tags_snapshot", epoch)
+
+
 def done_batch_ids(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
     """Batches whose result file arrived (in micro-batches before epoch ``before``)."""
     deltas = read_deltas(spark, f"{table_dir}/done", "batch_id bigint")
@@ -58,7 +78,8 @@ def done_batch_ids(spark: SparkSession, table_dir: str, before: int | None = Non
 
 
 def _apply_files(spark: SparkSession, batch: DataFrame, epoch: int, table_dir: str,
-                 awards: DataFrame | None, batch_items: DataFrame | None, batches: DataFrame | None) -> None:
+                 awards: DataFrame | None, batch_items: DataFrame | None, batches: DataFrame | None,
+                 snapshot_every: int) -> None:
     files = batch.select("batch_id", "fetched_at").distinct()
     parsed = parse_tag_lines(batch.filter(F.col("line").isNotNull()).select("batch_id", "line_no", "line"))
     require_empty(duplicate_tags(parsed), "repeated (application_id, cui) in one result file")
@@ -70,14 +91,15 @@ def _apply_files(spark: SparkSession, batch: DataFrame, epoch: int, table_dir: s
         _update_counts(spark, epoch, table_dir, new_rows, files, awards, batch_items, batches)
     write_delta(new_rows, f"{table_dir}/tags", epoch)
     write_delta(files.select("batch_id"), f"{table_dir}/done", epoch)
+    if snapshot_every and (epoch + 1) % snapshot_every == 0:
+        _snapshot(spark, table_dir, epoch)
 
 
 def _update_counts(spark: SparkSession, epoch: int, table_dir: str, new_rows: DataFrame, files: DataFrame,
                    awards: DataFrame, batch_items: DataFrame, batches: DataFrame) -> None:
     years_of = awards.select("application_id", "fy")
     affected = new_rows.select("application_id").distinct()
-    earlier = read_deltas(spark, f"{table_dir}/tags", _TAG_SCHEMA).filter(F.col("epoch") < epoch).drop("epoch")
-    earlier = earlier.join(affected, "application_id", "left_semi")
+    earlier = _tag_rows(spark, table_dir, epoch).join(affected, "application_id", "left_semi")
     replaced = last_source_wins(earlier.withColumn("_arrival", _arrival()), "application_id", "_arrival")
     # Whatever the processing order, the rows that count are those of the latest arrival.
     current = last_source_wins(earlier.unionByName(new_rows).withColumn("_arrival", _arrival()),
@@ -115,17 +137,19 @@ def _update_counts(spark: SparkSession, epoch: int, table_dir: str, new_rows: Da
 
 def tag_file_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                     awards: DataFrame | None = None, batch_items: DataFrame | None = None,
-                    batches: DataFrame | None = None, files_per_trigger: int = 1) -> None:
+                    batches: DataFrame | None = None, files_per_trigger: int = 1, snapshot_every: int = 20) -> None:
     """Apply arriving result files to the tag deltas; with ``awards``, also maintain the counts.
 
     A repeated ``(application_id, cui)`` within one file fails the micro-batch and stops
-    the stream before anything of that batch is written.
+    the stream before anything of that batch is written. Every ``snapshot_every``
+    micro-batches the current tag table is written as a snapshot, so readers merge
+    the snapshot and the few deltas after it rather than every delta ever written.
     """
     schema = spark.read.parquet(source_dir).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        _apply_files(spark, batch, epoch, table_dir, awards, batch_items, batches)
+        _apply_files(spark, batch, epoch, table_dir, awards, batch_items, batches, snapshot_every)
 
     run_to_end(stream.writeStream.foreachBatch(apply), checkpoint)
 

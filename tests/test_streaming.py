@@ -64,16 +64,19 @@ def test_tag_stream_keeps_the_latest_arrival(spark):
     schema = "batch_id bigint, fetched_at timestamp, line_no bigint, line string"
     # Batch 7 arrives before batch 3, so batch 3's rows win for award 1; batch 9 has no lines.
     spark.createDataFrame([(7, t0, 1, "1|A|C1|1||||"), (7, t0, 2, "2|B|C2|1||||")], schema).write.parquet(src)
-    tag_stream.tag_file_stream(spark, src, f"{run}/state", f"{run}/ckpt")
+    tag_stream.tag_file_stream(spark, src, f"{run}/state", f"{run}/ckpt", snapshot_every=1)
     spark.createDataFrame([(3, t0 + dt.timedelta(days=1), 1, "1|C|C3|1||||"),
                            (9, t0 + dt.timedelta(days=2), None, None)], schema).write.mode("append").parquet(src)
-    tag_stream.tag_file_stream(spark, src, f"{run}/state", f"{run}/ckpt")
+    spark.createDataFrame([(4, t0 + dt.timedelta(days=3), 1, "2|D|C4|1||||")], schema).write.mode("append").parquet(src)
+    tag_stream.tag_file_stream(spark, src, f"{run}/state", f"{run}/ckpt", snapshot_every=2)
     got = sorted((r["application_id"], r["cui"]) for r in tag_stream.current_tags(spark, f"{run}/state").collect())
-    assert got == [(1, "C3"), (2, "C2")]
+    assert got == [(1, "C3"), (2, "C4")]
     batches = spark.createDataFrame([(3, True, False, "p"), (7, True, False, "p"), (9, True, None, "p"),
                                      (10, False, False, None)], "id bigint, submitted boolean, done boolean, path string")
     done = {r["id"]: r["done"] for r in tag_stream.current_batches(spark, batches, f"{run}/state").collect()}
     assert done == {3: True, 7: True, 9: True, 10: False}
+    from grantlens.streaming.deltas import latest_version
+    assert latest_version(spark, f"{run}/state/tags_snapshot") is not None
 
 
 def test_a_retried_epoch_is_read_once(spark):
