@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.functions.text import tokens, with_tokens
+from grantlens.functions.text import BOILERPLATE_PATTERNS, tokens, with_tokens
+from grantlens.plans.loading import ABSTRACT_TABLE_SQL
 from grantlens.session import checkpoint_dir
 
 # MinHash LSH layout: BANDS bands of ROWS hashes. A pair with Jaccard 0.9 becomes a
@@ -126,3 +127,30 @@ def near_duplicate_abstracts(abstracts: DataFrame, threshold: float = 0.8) -> Da
               .select("x", "y", "similarity"))
     pairs = same.unionByName(across)
     return pairs.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")
+
+
+# Reference SQL (DuckDB, over the raw tables as views). Phrase lengths run up to 12
+# tokens here; longer vocabulary phrases would need a larger bound.
+_CLEAN_SQL = "abstract_text"
+for _pattern in BOILERPLATE_PATTERNS:
+    _CLEAN_SQL = "regexp_replace({}, '{}', '', 'g')".format(_CLEAN_SQL, _pattern.replace("'", "''"))
+
+
+def _tokens_sql(x: str) -> str:
+    return rf"regexp_extract_all(lower({x}), '[\p{{L}}\p{{N}}]+')"
+
+
+TAG_ABSTRACTS_WITH_VOCABULARY_SQL = f"""
+WITH abstract AS ({ABSTRACT_TABLE_SQL}),
+phrases AS (
+  SELECT array_to_string({_tokens_sql("phrase")}, ' ') AS phrase, cui, max(term) AS term
+  FROM vocabulary WHERE cui IS NOT NULL AND len({_tokens_sql("phrase")}) > 0 GROUP BY 1, 2),
+docs AS (SELECT application_id, {_tokens_sql(_CLEAN_SQL)} AS t FROM abstract WHERE abstract_text IS NOT NULL),
+grams AS (
+  SELECT application_id, unnest(list_transform(range(1, len(t) - n + 2), lambda i: array_to_string(t[i:i + n - 1], ' ')))
+         AS phrase
+  FROM docs, range(1, 13) AS r(n) WHERE len(t) >= n)
+SELECT g.application_id, p.cui, max(p.term) AS term, CAST(count(*) AS VARCHAR) AS score,
+       '' AS type, '' AS misc, '' AS location, '' AS path
+FROM grams g JOIN phrases p USING (phrase) GROUP BY g.application_id, p.cui
+"""
