@@ -184,3 +184,14 @@ SELECT b.id,
        (SELECT count(DISTINCT application_id) FROM parsed p WHERE p.batch_id = b.id AND p.cui <> '') AS tagged_awards
 FROM batches b
 """
+ASSIGN_AND_EXPORT_BATCHES_SQL = _CTES + f"""
+SELECT 'batch-' || lpad(CAST(n.batch_id AS VARCHAR), CAST(greatest(4, length(CAST(n.batch_id AS VARCHAR))) AS INTEGER),
+                        '0') || '.txt' AS file_name,
+       n.batch_id, n.application_id,
+       CAST(n.application_id AS VARCHAR) || '|' || regexp_replace({_CLEAN}, '\\r\\n|\\n|\\r', ' ', 'g') AS line
+FROM (SELECT application_id,
+             CAST((SELECT coalesce(max(id), 0) FROM batches) + 1
+                  + (row_number() OVER (ORDER BY application_id) - 1) // 2500 AS BIGINT) AS batch_id
+      FROM ({_ELIGIBLE})) n
+JOIN abstract a USING (application_id)
+"""

@@ -100,3 +100,9 @@ SELECT cui, max(term) AS term, stddev_samp(prop) AS stddev, avg(prop) AS avg,
        stddev_samp(prop) / avg(prop) AS disp
 FROM ({_COUNT_TERM_YEAR}) GROUP BY cui
 """
+BUILD_AGGREGATES_SQL = _CTES + f"""
+SELECT 'count_year' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({_COUNT_YEAR})
+UNION ALL SELECT 'count_term', count(*) FROM (SELECT DISTINCT cui FROM tags WHERE cui <> '')
+UNION ALL SELECT 'count_term_year', count(*) FROM ({_COUNT_TERM_YEAR})
+UNION ALL SELECT 'dispersion', count(*) FROM (SELECT DISTINCT cui FROM ({_COUNT_TERM_YEAR}))
+"""
