@@ -110,3 +110,14 @@ SELECT a.cui AS cui_a, b.cui AS cui_b, count(*) AS awards
 FROM t a JOIN t b ON a.application_id = b.application_id AND a.cui < b.cui
 GROUP BY a.cui, b.cui HAVING count(*) >= 5
 """
+CONCEPT_COMPONENTS_SQL = f"""
+WITH RECURSIVE tags AS ({TAG_TABLE_SQL}),
+t AS (SELECT DISTINCT application_id, cui FROM tags WHERE cui <> ''),
+pairs AS (SELECT a.cui AS x, b.cui AS y FROM t a JOIN t b ON a.application_id = b.application_id AND a.cui < b.cui
+          GROUP BY a.cui, b.cui HAVING count(*) >= 20),
+arcs AS (SELECT x AS src, y AS dst FROM pairs UNION SELECT y, x FROM pairs),
+reach(cui, other) AS (SELECT DISTINCT src, src FROM arcs
+                      UNION SELECT r.cui, a.dst FROM reach r JOIN arcs a ON a.src = r.other),
+comp AS (SELECT cui, min(other) AS component FROM reach GROUP BY cui)
+SELECT cui, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
