@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFra
     return labels.join(sizes, "component").select("cui", "component", "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, check_every: int = 10) -> DataFrame:
     """``(cui, rank)``: weighted PageRank on the undirected graph; ranks sum to 1.
 
     Every vertex has at least one edge, so no rank leaks. A round is one aggregation:
@@ -121,3 +121,15 @@ reach(cui, other) AS (SELECT DISTINCT src, src FROM arcs
 comp AS (SELECT cui, min(other) AS component FROM reach GROUP BY cui)
 SELECT cui, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+CONCEPT_RANK_SQL = f"""
+WITH RECURSIVE pairs AS ({TERM_COOCCURRENCE_SQL}),
+arcs AS (SELECT cui_a AS src, cui_b AS dst, awards FROM pairs UNION ALL SELECT cui_b, cui_a, awards FROM pairs),
+trans AS (SELECT src, dst, awards / sum(awards) OVER (PARTITION BY src) AS p FROM arcs),
+n AS (SELECT count(DISTINCT src) AS v FROM arcs),
+pr(it, cui, rank) AS (
+  SELECT 0, src, 1.0 / (SELECT v FROM n) FROM (SELECT DISTINCT src FROM arcs)
+  UNION ALL
+  SELECT pr.it + 1, t.dst, 0.15 / (SELECT v FROM n) + 0.85 * sum(pr.rank * t.p)
+  FROM pr JOIN trans t ON t.src = pr.cui WHERE pr.it < 200 GROUP BY pr.it, t.dst)
+SELECT cui, rank FROM pr WHERE it = 200
+"""
