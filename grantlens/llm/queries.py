@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import exact_dedup, language, packing, simhash, token_counts
+from grantlens.llm import (byte_bpe, embedding_dedup, exact_dedup, language, line_templates, packing, simhash,
+                           token_counts, url_filter)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +54,37 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = language.learn_profiles(docs.where(~held_out()))
     found = language.identify_languages(docs, profiles)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the multilingual ranks and decoded again, as digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(table(spark, data_dir, "documents"), ranks), ranks)
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links to near copies of the same label and their group."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+#: Hosts and paths whose verdict is known.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL judged by the known rules, or by token combinations learned from them."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(table(spark, data_dir, "documents"))
