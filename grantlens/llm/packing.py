@@ -117,11 +117,12 @@ def pack_window(lengths: list[int], patterns: list[tuple[dict[int, int], float]]
     at = 0
     while at < len(shared):
         free = room - sum(p.length for p in shared[at])
-        if free and not spare:
+        if not free:
+            at += 1
+        elif spare:
+            shared[at] += take(free)
+        else:
             spare.extend(shared.pop())
-            continue
-        shared[at] += take(free)
-        at += 1
     sequences += shared
     left = sum(p.length for p in spare)
     while left:
