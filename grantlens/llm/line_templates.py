@@ -75,9 +75,13 @@ def line_fields(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _in_many_docs(rows: DataFrame, keys: list[str], min_docs: int) -> DataFrame:
-    """The ``keys`` that occur in at least ``min_docs`` documents of ``rows``."""
-    return rows.select(*keys, "doc").distinct().groupBy(*keys).agg(F.count("*").alias("docs")).where(
-        F.col("docs") >= min_docs).select(*keys)
+    """The ``keys`` that occur in at least ``min_docs`` documents of ``rows``.
+
+    Written as a table of its own, so that a join with it is broadcast if it is small and
+    can otherwise split a very common key.
+    """
+    return stored(rows.select(*keys, "doc").distinct().groupBy(*keys).agg(F.count("*").alias("docs"))
+                  .where(F.col("docs") >= min_docs).select(*keys), "recurring")
 
 
 def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: float) -> DataFrame:
