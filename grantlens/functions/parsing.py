@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 TRUE_FORMS = ["Y", "t", "T", "true", "True", "TRUE", "1"]
 FALSE_FORMS = ["N", "f", "F", "false", "False", "FALSE", "0"]
 
-INT_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-MDY_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-ISO_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T00:00:00)?$"
+# \z, not $: a dollar sign would also match before a final line break.
+INT_RE = r"^[+-]?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+MDY_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+ISO_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T00:00:00)?\z"
 
 # The white space Python's str.strip() removes: every code point whose isspace() is true
 # (ASCII space and controls, the information separators, NEL, no-break and other Unicode

@@ -39,14 +39,14 @@ def _both_directions(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """``(cui, component, size)``: component is the least cui reachable from the vertex.
 
     Min-label propagation: each round a vertex takes the least label among itself and
     its neighbours; the loop ends when no label changes (at most the graph diameter).
     """
     checkpoint_dir(edges.sparkSession)
-    arcs = _both_directions(edges).checkpoint(eager=True)
+    arcs = _both_directions(edges.checkpoint(eager=True)).checkpoint(eager=True)
     labels = arcs.select(F.col("src").alias("cui")).distinct().withColumn("component", F.col("cui"))
     labels = labels.checkpoint(eager=True)
     rounds = 0
@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFra
     return labels.join(sizes, "component").select("cui", "component", "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, check_every: int = 10) -> DataFrame:
     """``(cui, rank)``: weighted PageRank on the undirected graph; ranks sum to 1.
 
     Every vertex has at least one edge, so no rank leaks. A round is one aggregation:
@@ -75,7 +75,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, check_
     L1 change of the rank vector over a round falls below ``tol``.
     """
     checkpoint_dir(edges.sparkSession)
-    arcs = _both_directions(edges, "awards")
+    arcs = _both_directions(edges.checkpoint(eager=True), "awards")
     out_weight = arcs.groupBy("src").agg(F.sum("awards").alias("_w"))
     trans = arcs.join(out_weight, "src").select("src", "dst", (F.col("awards") / F.col("_w")).alias("p"))
     trans = trans.checkpoint(eager=True)

@@ -1,15 +1,14 @@
 """Learned and fitted views: share forecasts, trend-shape clusters, abstract topics, a concept tagger.
 
-Everything is a Spark job: aggregates for the forecast, MLlib k-means and LDA for the
+Everything is a Spark job: aggregates for the forecast, MLlib k-means for the
 clusters, and joins plus aggregations for the tagger, whose model is a table of
 phrase-to-concept probabilities learned from tagged abstracts.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,21 +21,27 @@ from grantlens.plans.text_match import _ngrams, vocabulary_phrases
 def term_share_forecast(term_years: DataFrame) -> DataFrame:
     """Next-year share of each concept from a least-squares line through its yearly shares.
 
-    The next year is the one after the latest year of the table. Concepts seen in one
-    year keep that share (persistence); forecasts are clipped to [0, 1].
+    The line covers every fiscal year of the table; a year without the concept counts as
+    share 0. The next year is the one after the latest. With a single year in the table
+    its share is kept (persistence); forecasts are clipped to [0, 1].
     """
-    next_fy = term_years.select(F.max("fy") + F.lit(1)).scalar()
+    years = term_years.select("fy").distinct().agg(
+        F.count(F.lit(1)).alias("n"), F.avg("fy").alias("mean"), F.max("fy").alias("last"),
+        F.sum(F.col("fy").cast("double") * F.col("fy")).alias("squares")).first()
+    n, mean, last_year = years["n"], years["mean"] or 0.0, years["last"]
+    spread = (years["squares"] or 0.0) - n * mean * mean
     last = F.max_by(F.struct("fy", "prop"), F.col("fy"))
     fit = term_years.groupBy("cui").agg(
         F.max("term").alias("term"), F.count(F.lit(1)).alias("n_years"), last.alias("_last"),
-        F.regr_slope(F.col("prop"), F.col("fy").cast("double")).alias("slope"),
-        F.regr_intercept(F.col("prop"), F.col("fy").cast("double")).alias("intercept"))
-    linear = F.col("intercept") + F.col("slope") * next_fy.cast("double")
-    raw = F.when(F.col("n_years") >= 2, linear).otherwise(F.col("_last.prop"))
+        F.sum("prop").alias("_total"), F.sum((F.col("fy") - F.lit(mean)) * F.col("prop")).alias("_product"))
+    next_year = F.lit(None if last_year is None else last_year + 1).cast("int")
+    raw = F.col("_last.prop")
+    if n >= 2:
+        raw = F.col("_total") / n + F.col("_product") / F.lit(spread) * (next_year - F.lit(mean))
     return fit.select(
         "cui", "term", "n_years", F.col("_last.fy").alias("last_fy"), F.col("_last.prop").alias("last_prop"),
-        next_fy.cast("int").alias("next_fy"), F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0)).alias("forecast"),
-        F.when(F.col("n_years") >= 2, F.lit("linear")).otherwise(F.lit("persistence")).alias("method"))
+        next_year.alias("next_fy"), F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0)).alias("forecast"),
+        F.lit("linear" if n >= 2 else "persistence").alias("method"))
 
 
 # Trend-shape clusters -----------------------------------------------------------------
@@ -69,31 +74,33 @@ def trend_shape_clusters(term_years: DataFrame, k: int = 6, min_years: int = 1,
 
 # Abstract topics ----------------------------------------------------------------------
 
-def abstract_topic_clusters(abstracts: DataFrame, k: int = 12, vocab_size: int = 20000, min_df: int = 3,
-                            max_iter: int = 20, seed: int = 11) -> DataFrame:
-    """Topic of each abstract from an LDA model over its cleaned words.
+def abstract_topic_clusters(abstracts: DataFrame, k: int = 12, n_features: int = 1 << 14, max_iter: int = 20,
+                            seed: int = 11) -> DataFrame:
+    """Topic of each abstract from k-means over its TF-IDF weighted words.
 
-    Returns ``(application_id, topic, weight, top_words)``: the most probable topic, its
-    probability and that topic's ten most characteristic words.
+    Returns ``(application_id, topic, top_words)``, the ten words whose counts stand out
+    most in the topic. Words are hashed into a vector of fixed size, so every word of every
+    abstract takes part at any vocabulary size. Abstracts without words have no topic.
     """
     docs = abstracts.filter(F.col("abstract_text").isNotNull()).select(
         "application_id", tokens(clean_abstract(F.col("abstract_text"))).alias("toks"))
-    docs = StopWordsRemover(inputCol="toks", outputCol="words").transform(docs)
-    docs = docs.select("application_id", F.filter("words", lambda w: F.length(w) > 2).alias("words"))
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=min_df).fit(docs)
-    vectors = cv.transform(docs).checkpoint(eager=True)
-    lda = LDA(k=int(k), maxIter=max_iter, seed=seed, optimizer="online").fit(vectors)
-    vocab = cv.vocabulary
-    spark = abstracts.sparkSession
-    topics = lda.describeTopics(10).collect()
-    words = spark.createDataFrame([(int(r["topic"]), [vocab[i] for i in r["termIndices"]]) for r in topics],
-                                  "topic int, top_words array<string>")
-    scored = lda.transform(vectors).select("application_id", F.posexplode(
-        vector_to_array(F.col("topicDistribution"))).alias("topic", "weight"))
-    best = scored.withColumn("_r", F.row_number().over(
-        Window.partitionBy("application_id").orderBy(F.col("weight").desc(), F.col("topic"))))
-    return best.filter(F.col("_r") == 1).join(F.broadcast(words), "topic").select(
-        "application_id", F.col("topic").cast("int"), "weight", "top_words")
+    docs = StopWordsRemover(inputCol="toks", outputCol="words").transform(docs).filter(F.size("words") > 0)
+    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features).transform(
+        docs.select("application_id", "words")).checkpoint(eager=True)
+    if counts.isEmpty():
+        return counts.select("application_id", F.lit(0).alias("topic"), F.col("words").alias("top_words"))
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
+    unit = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
+    model = KMeans(k=int(k), maxIter=max_iter, seed=seed, predictionCol="topic").fit(unit)
+    placed = model.transform(unit).select("application_id", "topic", "words").checkpoint(eager=True)
+    in_topic = placed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    overall = in_topic.groupBy("word").agg(F.sum("n").alias("all"))
+    standing_out = F.col("n") * F.col("n") / F.col("all")
+    ranked = in_topic.join(overall, "word").withColumn("place", F.row_number().over(
+        Window.partitionBy("topic").orderBy(standing_out.desc(), "word"))).filter(F.col("place") <= 10)
+    top = ranked.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words"))
+    return placed.join(top, "topic").select("application_id", "topic", "top_words")
 
 
 # Concept tagger -----------------------------------------------------------------------
@@ -115,18 +122,18 @@ def phrase_matches(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     return grams.join(dictionary.select("phrase"), "phrase", "left_semi").distinct()
 
 
-def fit_concept_tagger(matches: DataFrame, labels: DataFrame, min_support: int = 2) -> tuple[DataFrame, DataFrame]:
+def fit_concept_tagger(matches: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Learn ``P(cui | phrase in text)`` and concept priors from phrase matches of tagged texts.
 
     ``matches`` and ``labels`` cover the same training awards. Returns ``(model, priors)``
-    with columns ``(phrase, cui, p)`` and ``(cui, p)``.
+    with columns ``(phrase, cui, p)`` and ``(cui, p)``. One award without the concept is
+    added to each phrase's count, so that phrases seen once or twice weigh less.
     """
     labels = labels.select("application_id", "cui").distinct()
     n_docs = labels.select(F.count_distinct("application_id").cast("double")).scalar()
     doc_freq = matches.groupBy("phrase").agg(F.count(F.lit(1)).alias("_df"))
     joint = matches.join(labels, "application_id").groupBy("phrase", "cui").agg(F.count(F.lit(1)).alias("_c"))
-    model = (joint.join(doc_freq, "phrase").filter(F.col("_c") >= int(min_support))
-             .select("phrase", "cui", (F.col("_c") / F.col("_df")).alias("p")))
+    model = joint.join(doc_freq, "phrase").select("phrase", "cui", (F.col("_c") / (F.col("_df") + 1)).alias("p"))
     priors = labels.groupBy("cui").agg((F.count(F.lit(1)) / n_docs).alias("p"))
     return model, priors
 
@@ -148,7 +155,8 @@ def predict_concepts(texts: DataFrame, model: DataFrame, priors: DataFrame, max_
 def predict_from_matches(awards: DataFrame, matches: DataFrame, model: DataFrame, priors: DataFrame,
                          max_per_award: int = 30, min_score: float = 0.05, prior_floor: float = 0.2) -> DataFrame:
     """Predictions for ``awards`` from their already computed phrase matches."""
-    evidence = matches.join(model, "phrase").groupBy("application_id", "cui").agg(F.max("p").alias("score"))
+    # The score is a maximum, so evidence below the threshold can go before the join.
+    evidence = matches.join(model.filter(F.col("p") >= F.lit(min_score)), "phrase").groupBy("application_id", "cui").agg(F.max("p").alias("score"))
     common = priors.filter(F.col("p") >= F.lit(prior_floor)).collect()
     scored = evidence
     if common:

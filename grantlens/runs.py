@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.functions.parsing import strip_unicode
 from grantlens.operators.checks import require_empty
 from grantlens.plans import (analytics, batching, catalog, graph, loading, models, quality, search, tags, text_match,
                              trends)
@@ -528,11 +529,10 @@ def _tagger_inputs(d: Derived) -> tuple[DataFrame, DataFrame, DataFrame]:
     train_ids = (d.processed.select("application_id").join(texts, "application_id", "left_semi")
                  .join(labels, "application_id", "left_semi"))
     train_texts = texts.join(train_ids, "application_id", "left_semi")
-    open_batches = d.raw.batches.filter(~F.coalesce(F.col("done"), F.lit(False))).select(
-        F.col("id").alias("batch_id"))
-    waiting = d.raw.batch_items.join(open_batches, "batch_id", "left_semi").select("application_id")
+    done = tags.done_batches(d.raw.batches, d.raw.result_files).select(F.col("id").alias("batch_id"))
+    waiting = d.raw.batch_items.join(done, "batch_id", "left_anti").select("application_id")
     target_ids = d.eligible.select("application_id").unionByName(waiting).distinct()
-    targets = texts.filter(F.trim(F.col("abstract_text")) != "").join(target_ids, "application_id", "left_semi")
+    targets = texts.filter(strip_unicode(F.col("abstract_text")) != "").join(target_ids, "application_id", "left_semi")
     return train_texts, labels.join(train_ids, "application_id", "left_semi"), targets
 
 

@@ -69,6 +69,6 @@ def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     root = (configured or checkpoint_dir(spark)).rstrip("/")
     checkpoint_dir(spark)
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{root}/warehouse/{base}-{tag}"

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 # Positional field order of a result line.
 TAG_FIELDS = ["application_id", "term", "cui", "score", "type", "misc", "location", "path"]
 
-# One match per field: either a quoted field (with any tail up to the next pipe) or
-# a plain run of non-pipe characters, each starting at the line start or after a pipe.
-_FIELD_RE = r'(?:^|(?<=\|))(?:"(?:[^"]++|"")*+"?[^|]*+|[^|]*+)'
+# One match per field of a line with a pipe put in front: the pipe, then either a quoted
+# field (with any tail up to the next pipe) or a plain run of non-pipe characters.
+_FIELD_RE = r'\|("(?:[^"]++|"")*+"?[^|]*+|[^|]*+)'
 _QUOTED_RE = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
@@ -33,7 +33,7 @@ def _unquote(raw: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of the unquoted fields of a line."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD_RE), 0), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD_RE), 1), _unquote)
 
 
 def parse_tag_lines(tag_lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def parse_tag_lines(tag_lines: DataFrame) -> DataFrame:
     # The field-count guard is repeated inside the expression: the optimizer may evaluate
     # pushed-down conditions on application_id before the row filter above.
     app_id = (F.when(F.size("f") < len(TAG_FIELDS), F.lit(None).cast("bigint"))
-              .when(app.rlike(r"^[+-]?[0-9]+$"), app.cast("bigint"))
+              .when(app.rlike(r"^[+-]?[0-9]+\z"), app.cast("bigint"))
               .otherwise(F.raise_error(F.concat(F.lit("bad application_id in tag line: '"), app, F.lit("'")))))
     return valid.select(
         "batch_id", "line_no", app_id.alias("application_id"),

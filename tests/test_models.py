@@ -14,10 +14,12 @@ def test_forecast_matches_least_squares(spark):
     rows = [(2010, "A", "a", 1, 0.10), (2011, "A", "a", 1, 0.20), (2013, "A", "a", 1, 0.35),
             (2012, "B", "b", 1, 0.50), (2013, "C", "c", 1, 0.90), (2012, "C", "c", 1, 0.99)]
     got = {r["cui"]: r for r in models.term_share_forecast(spark.createDataFrame(rows, TERM_YEARS)).collect()}
-    slope, intercept = np.polyfit([2010, 2011, 2013], [0.10, 0.20, 0.35], 1)
+    years = [2010, 2011, 2012, 2013]
+    slope, intercept = np.polyfit(years, [0.10, 0.20, 0.0, 0.35], 1)
     assert got["A"]["next_fy"] == 2014 and got["A"]["method"] == "linear"
     assert got["A"]["forecast"] == pytest.approx(intercept + slope * 2014)
-    assert got["B"]["forecast"] == 0.5 and got["B"]["method"] == "persistence"
+    slope, intercept = np.polyfit(years, [0.0, 0.0, 0.5, 0.0], 1)
+    assert got["B"]["forecast"] == pytest.approx(intercept + slope * 2014)
     assert 0.0 <= got["C"]["forecast"] <= 1.0 and got["C"]["last_fy"] == 2013
 
 
@@ -45,12 +47,12 @@ def test_tagger_learns_phrases_and_scores_f1(spark):
     matches = models.phrase_matches(texts, dictionary)
     model, priors = models.fit_concept_tagger(matches, label_df)
     p = {(r["phrase"], r["cui"]): r["p"] for r in model.collect()}
-    assert p[("glial tumor", "C1")] == 1.0 and p[("mouse model", "C2")] == pytest.approx(0.5)
+    assert p[("glial tumor", "C1")] == pytest.approx(20 / 21) and p[("mouse model", "C2")] == pytest.approx(5 / 11)
     targets = spark.createDataFrame([(100, "Glial tumor in a mouse model"), (101, "Nothing to see")],
                                     "application_id bigint, abstract_text string")
     got = {(r["application_id"], r["cui"]): r["score"] for r in
            models.predict_concepts(targets, model, priors).collect()}
-    assert got[(100, "C1")] == 1.0 and got[(100, "C2")] == pytest.approx(0.5)
+    assert got[(100, "C1")] == 1.0 and got[(100, "C2")] == pytest.approx(5 / 11)
     # With no phrase evidence, concepts come from their priors: C1 is on every training award, C2 on 5 of 20.
     assert got[(101, "C1")] == 1.0 and got[(101, "C2")] == pytest.approx(0.25)
     truth = spark.createDataFrame([(100, "C1"), (100, "C2"), (101, "C3")], "application_id bigint, cui string")
