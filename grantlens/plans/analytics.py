@@ -6,7 +6,7 @@ hash aggregations with partial (map-side) aggregation over the large ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions.parsing import strip_unicode
@@ -112,10 +112,14 @@ def top_organizations(awards: DataFrame, k: int = 20) -> DataFrame:
                       "org_name", "awards", "total_cost")
 
 
+def project_core() -> Column:
+    """The project of an award: ``5R01QA012345-07`` gives ``R01QA012345``."""
+    return F.substring_index(F.expr("substring(full_project_num, 2)"), "-", 1)
+
+
 def continuing_projects(awards: DataFrame) -> DataFrame:
     """Per project core (``5R01QA012345-07`` gives ``R01QA012345``): awards, year span and cost."""
-    core = F.substring_index(F.expr("substring(full_project_num, 2)"), "-", 1)
-    return awards.filter(F.col("full_project_num").isNotNull()).groupBy(core.alias("core")).agg(
+    return awards.filter(F.col("full_project_num").isNotNull()).groupBy(project_core().alias("core")).agg(
         F.count(F.lit(1)).alias("awards"), F.min("fy").alias("first_fy"), F.max("fy").alias("last_fy"),
         F.count_distinct("fy").alias("n_years"), _money("total_cost").alias("total_cost"))
 

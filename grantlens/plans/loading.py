@@ -91,6 +91,21 @@ def load_awards(award_rows: DataFrame) -> DataFrame:
     return latest_per_key(typed, ["application_id"], READING_ORDER).select(*AWARD_FIELDS)
 
 
+def award_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(application_id, action, changed)`` for each award of ``new``: inserted, changed or
+    unchanged against ``old``, with the sorted names of the columns that differ."""
+    names = sorted(c for c in AWARD_FIELDS if c != "application_id")
+    before = old.select("application_id", F.struct(*names).alias("_old"))
+    differ = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in names]),
+                      lambda c: c.isNotNull())
+    inserted = F.col("_old").isNull()
+    compared = new.join(before, "application_id", "left").select(
+        "application_id", inserted.alias("_new"),
+        F.when(inserted, F.array().cast("array<string>")).otherwise(differ).alias("changed"))
+    action = F.when(F.col("_new"), "inserted").when(F.size("changed") > 0, "changed").otherwise("unchanged")
+    return compared.select("application_id", action.alias("action"), "changed")
+
+
 def load_abstracts(abstract_rows: DataFrame) -> DataFrame:
     """One row per ``application_id`` with the text of its last raw row, stored unchanged."""
     raw = lowercase_columns(abstract_rows)

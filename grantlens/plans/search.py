@@ -98,3 +98,23 @@ def query_dispersion(disp: DataFrame, term: Sequence[str] = (), sort: str | None
     if term:
         df = df.filter(F.col("term").isin(list(term)))
     return paginate(df, sort_columns(sort, df.columns, ["cui"]), page, per_page)
+
+
+def award_term_search(awards: DataFrame, tags: DataFrame, term: Sequence[str]) -> DataFrame:
+    """Every award tagged with one of the labels ``term``, with the labels that matched.
+
+    Labels match exactly; an empty list keeps all tagged awards and labels.
+    """
+    hits = tags.filter(F.col("term").isin(*term)) if term else tags
+    found = hits.groupBy("application_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return awards.select("application_id", "fy").join(found, "application_id")
+
+
+def term_series(term_years: DataFrame) -> DataFrame:
+    """``(term, results, body)``: the yearly series of every label as one JSON document.
+
+    A label's rows are at most its concepts times the fiscal years.
+    """
+    row = F.struct("fy", "cui", "term", "count", "prop")
+    return term_years.groupBy("term").agg(F.sort_array(F.collect_list(row)).alias("rows")).select(
+        "term", F.size("rows").cast("bigint").alias("results"), F.to_json(F.struct(F.col("rows").alias("results"))).alias("body"))

@@ -61,6 +61,17 @@ def tag_abstracts_with_vocabulary(abstracts: DataFrame, vocabulary: DataFrame) -
                       empty.alias("type"), empty.alias("misc"), empty.alias("location"), empty.alias("path"))
 
 
+def tagger_agreement(matched: DataFrame, given: DataFrame) -> DataFrame:
+    """Per concept, awards where both ``matched`` and ``given`` name it or only one does, with precision and recall."""
+    sides = [df.filter(F.col("cui") != "").select("application_id", "cui").distinct().withColumn("side", F.lit(i))
+             for i, df in ((1, matched), (2, given))]
+    both = sides[0].unionByName(sides[1]).groupBy("application_id", "cui").agg(F.sum("side").alias("sides"))
+    counts = both.groupBy("cui").agg(*[F.count_if(F.col("sides") == n).alias(name) for n, name in
+                                       ((3, "n_both"), (1, "n_matched_only"), (2, "n_tagger_only"))])
+    share = lambda other: F.try_divide(F.col("n_both"), F.col("n_both") + F.col(other))
+    return counts.withColumns({"precision": share("n_matched_only"), "recall": share("n_tagger_only")})
+
+
 def _shingle_hashes(toks: Column, width: int = 3) -> Column:
     """Distinct 64-bit hashes of the runs of ``width`` consecutive tokens; NULL for shorter texts.
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.parsing import strip_unicode
 from grantlens.operators.checks import require_empty
-from grantlens.plans import (analytics, batching, catalog, graph, loading, models, quality, search, tags, text_match,
+from grantlens.plans import (analytics, batching, catalog, funding, graph, loading, models, quality, search, tags, text_match,
                              trends)
 from grantlens.sources import catalog as catalog_source
+from grantlens.sources.archives import scan_archives
 from grantlens.session import warehouse_dir
 from grantlens.sources.raw import RawInputs
 
@@ -137,6 +138,26 @@ def award_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.award_updates(Derived(spark, data_dir).raw.award_rows)
 
 
+def award_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the downloaded export archives, awards and abstracts alike, with its position."""
+    return scan_archives(Derived(spark, data_dir).raw.export_archives, [*loading.EXPORT_FIELDS, "abstract_text"])
+
+
+def refresh_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply downloaded archives to the award table; says what happened to each award they name.
+
+    Writes the new ``award`` table. Its rows are typed, and so checked, before anything is
+    written; a rerun writes the same rows.
+    """
+    d = Derived(spark, data_dir)
+    archives = d.raw.export_archives.filter(F.contains("path", F.lit("/awards/")))
+    fresh = scan_archives(archives, loading.EXPORT_FIELDS).checkpoint(eager=True)
+    rows = d.raw.award_rows.select(*fresh.columns).unionByName(fresh)
+    new = d.write(loading.load_awards(rows), "award")
+    named = new.join(fresh.select("application_id").distinct(), "application_id", "left_semi")
+    return loading.award_changes(d.awards, named)
+
+
 # Tags ---------------------------------------------------------------------------------
 
 def parse_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +281,19 @@ def query_dispersion(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return search.query_dispersion(Derived(spark, data_dir).disp, **params)
 
 
+def award_term_search(spark: SparkSession, data_dir: str, term: tuple[str, ...] = ("Humans", "Research Subjects")
+                      ) -> DataFrame:
+    """All awards tagged with one of the labels, with the labels that matched."""
+    d = Derived(spark, data_dir)
+    return search.award_term_search(d.awards, d.tags, term)
+
+
+def publish_term_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly series of every label as JSON, written in files sorted by label for single lookups."""
+    d = Derived(spark, data_dir)
+    return d.write(search.term_series(d.term_years).repartitionByRange("term").sortWithinPartitions("term"), "term_series")
+
+
 def trend_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the yearly share series of two common concepts, highest share first."""
     return query_term_years(spark, data_dir, term=["Humans", "Research Subjects"], sort="-prop")
@@ -314,6 +348,30 @@ def select_batches_to_submit(spark: SparkSession, data_dir: str, limit: int = ba
     return batching.select_batches_to_submit(Derived(spark, data_dir).raw.batches, limit)
 
 
+def tagging_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One round of the tagging loop: assign, submit and load, each from the state before it.
+
+    Writes the input files of new batches and the registry, items and tags that the next
+    round starts from. ``/jobs/<id>`` stands for the job path that a tagger would answer.
+    """
+    d = Derived(spark, data_dir)
+    assignment = d.write(batching.assign_batches(d.eligible, d.raw.batches), "batch_assignment")
+    batching.write_batch_files(batching.export_lines(assignment, d.abstracts), d.version_path("batch_files"))
+    registry = d.raw.batches.select("id", "submitted", "done", "path").unionByName(batching.new_batches(assignment))
+    items = d.write(d.raw.batch_items.select("application_id", "batch_id").unionByName(assignment), "batch_item")
+    picked = batching.select_batches_to_submit(registry).select(
+        "id", F.concat(F.lit("/jobs/"), F.col("id").cast("string")).alias("path"))
+    registry = batching.record_submissions(registry, picked).checkpoint(eager=True)
+    start = d.latest("award_term")
+    start = spark.createDataFrame([], d.tags.schema) if start is None else start
+    new_tags, registry = tags.load_pending_results(start, d.raw.tag_lines, d.raw.result_files, registry)
+    d.write(new_tags, "award_term")
+    registry = d.write(registry, "batch")
+    sizes = items.groupBy(F.col("batch_id").alias("id")).agg(F.count(F.lit(1)).alias("items"))
+    return registry.join(sizes, "id", "left").select("id", "submitted", "done", "path",
+                                                     F.coalesce("items", F.lit(0)).cast("bigint").alias("items"))
+
+
 def batches_awaiting_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted batches whose results are not loaded, with their job path."""
     return tags.awaiting_results(Derived(spark, data_dir).raw.batches).select("id", "path")
@@ -433,6 +491,18 @@ def continuing_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.continuing_projects(Derived(spark, data_dir).awards)
 
 
+def cofunding_by_institute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which institutes pay for awards that others administer, per fiscal year."""
+    return funding.cofunding_by_institute(Derived(spark, data_dir).awards)
+
+
+def project_funding_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole projects, their continuation and cost per concept."""
+    d = Derived(spark, data_dir)
+    return funding.project_funding_by_term(d.awards, analytics.continuing_projects(d.awards), analytics.project_core(),
+                                           d.tags)
+
+
 def term_counts_by_institute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concepts carried by each institute's processed awards."""
     d = Derived(spark, data_dir)
@@ -499,6 +569,17 @@ def tag_abstracts_with_vocabulary(spark: SparkSession, data_dir: str) -> DataFra
     return text_match.tag_abstracts_with_vocabulary(d.abstracts, d.raw.vocabulary)
 
 
+def evaluate_vocabulary_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per concept, how phrase matching agrees with the outside tagger on processed awards."""
+    d = Derived(spark, data_dir)
+    texts = d.abstracts.filter(F.col("abstract_text").isNotNull())
+    given = tags.valid_concepts(d.tags).select("application_id", "cui").distinct()
+    awards = (d.processed.select("application_id").join(texts, "application_id", "left_semi")
+              .join(given, "application_id", "left_semi").checkpoint(eager=True))
+    matched = text_match.tag_abstracts_with_vocabulary(texts.join(awards, "application_id", "left_semi"), d.raw.vocabulary)
+    return text_match.tagger_agreement(matched, given.join(awards, "application_id", "left_semi"))
+
+
 def near_duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of awards with nearly identical abstracts."""
     return text_match.near_duplicate_abstracts(Derived(spark, data_dir).abstracts)

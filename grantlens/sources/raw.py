@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("award_rows", "abstract_rows", "batches", "batch_items", "tag_lines", "result_files",
-              "vocabulary", "catalog_pages", "archive_files")
+              "vocabulary", "catalog_pages", "archive_files", "export_archives")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
