@@ -4,7 +4,7 @@ Each archive is one ``binaryFile`` row; a Python task opens it with ``zipfile``,
 every member as Latin-1 CSV with its own header (names compared in lower case) and
 emits the wanted columns as text, plus ``(archive, member, row_no)``. Empty fields
 stay ``''``; a short row leaves the missing fields NULL, and a row longer than its
-header fails. Blank lines are no rows, and line breaks in a field become ``\\n``. Parallelism is per archive (``binaryFile`` holds at most 2 GiB per
+header fails. Blank lines are no rows. Parallelism is per archive (``binaryFile`` holds at most 2 GiB per
 file), so the rows are repartitioned afterwards for the typed load.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from grantlens.functions.text import glob_to_regex
 
 
-def _archive_reader(columns: Sequence[str], batch_rows: int, all_columns: bool = True):
+def _archive_reader(columns: Sequence[str], batch_rows: int, strict: bool = True):
     wanted = [c.lower() for c in columns]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -40,14 +40,15 @@ def _archive_reader(columns: Sequence[str], batch_rows: int, all_columns: bool =
                             reader = csv.reader(text)
                             header = [h.lower() for h in next(reader, [])]
                             missing = [c for c in wanted if c not in header]
-                            if missing and all_columns:
+                            if missing and strict:
                                 raise ValueError(f"{archive}/{member} lacks columns {missing}")
                             pos = [header.index(c) if c in header else len(header) for c in wanted]
                             rows = []
                             for row_no, row in enumerate(filter(None, reader), start=1):
                                 if len(row) > len(header):
                                     raise ValueError(f"{archive}/{member} row {row_no} has too many fields")
-                                row = [v.replace("\r\n", "\n").replace("\r", "\n") for v in row]
+                                if not strict:
+                                    row = [v.replace("\r\n", "\n").replace("\r", "\n") for v in row]
                                 rows.append([row[i] if i < len(row) else None for i in pos]
                                             + [archive, member, row_no])
                                 if len(rows) >= batch_rows:
@@ -63,13 +64,13 @@ def scan_archives(archives: DataFrame, columns: Sequence[str], batch_rows: int =
     """``(archive, member, row_no, application_id, ...)`` for every record of zipped exports.
 
     ``archives`` holds ``path`` and ``content``. ``columns`` are all text; one that a
-    member's header lacks is NULL there. Archives are dealt out one by one first, since
+    member's header lacks is NULL there. Line breaks in a field are read as line feeds. Archives are dealt out one by one first, since
     a few large ones may lie in one input split.
     """
     names = ["application_id", *columns]
     schema = ", ".join([f"`{c}` string" for c in names] + ["archive string", "member string", "row_no bigint"])
     rows = archives.select("path", "content").repartition("path").mapInPandas(
-        _archive_reader(names, batch_rows, all_columns=False), schema)
+        _archive_reader(names, batch_rows, strict=False), schema)
     return rows.select("archive", "member", "row_no", F.col("application_id").cast("bigint"), *columns)
 
 

@@ -60,3 +60,14 @@ def test_tagger_learns_phrases_and_scores_f1(spark):
                                       "application_id bigint, cui string, score double")
     # At 0.5: predicted {100/C1, 101/C1}, true positives 1 -> precision 1/2, recall 1/3, F1 0.4.
     assert models.micro_f1(predicted, truth) == pytest.approx(0.4)
+
+
+def test_topics_separate_two_themes_and_skip_texts_without_words(spark):
+    # Made-up abstracts on two themes.
+    themes = ["enzyme protein folding kinetics structure", "survey school teacher reading literacy"]
+    rows = [(i, " ".join(themes[i % 2].split()[j % 5] for j in range(i, i + 4))) for i in range(40)] + [(99, " .;")]
+    texts = spark.createDataFrame(rows, "application_id bigint, abstract_text string")
+    got = {r["application_id"]: r for r in models.abstract_topic_clusters(texts, k=2).collect()}
+    assert sorted(got) == list(range(40))
+    assert len({got[i]["topic"] for i in range(0, 40, 2)}) == 1 and got[0]["topic"] != got[1]["topic"]
+    assert set(got[0]["top_words"]) == set(themes[0].split())
