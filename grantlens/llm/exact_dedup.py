@@ -51,7 +51,7 @@ def merge_runs(digests: DataFrame, keep: str = "smallest", fan_in: int = 16) ->
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
-    n_runs = max(1, digests.rdd.getNumPartitions())
+    n_runs = 1 + (digests.agg(F.max("run")).first()[0] or 0)
     rank = F.col("id") if keep == "smallest" else F.bitwise_not(F.col("id"))
     runs = _merge(digests.select(
         "run", "digest", F.struct(F.col("id").isNull().alias("missing"), rank.alias("rank"), "id").alias("best"),
