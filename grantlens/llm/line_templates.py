@@ -4,6 +4,7 @@ Lines are parsed by a tree of fixed depth, as log templates are: first by their
 of words, then by their leading words, where a word with a digit counts as variable. In
 a leaf, a word stays in the template where enough documents have it at that position;
 the others are variable fields. Lines whose template recurs in enough documents go.
+Copies of one text count as one document, so being copied alone empties no text.
 """
 
 from __future__ import annotations
@@ -85,15 +86,19 @@ def _in_many_docs(rows: DataFrame, keys: list[str], min_docs: int) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: float) -> DataFrame:
-    """``(doc, line)`` of the lines whose template occurs in at least ``min_docs`` documents."""
+    """``(doc, line)`` of the lines whose template occurs in at least ``min_docs`` documents.
+
+    Rows with the same ``doc`` have the same text; each is parsed, and all count once.
+    """
     leaves = checkpointed(line_leaves(docs, depth))
     open_lines = leaves.join(_in_many_docs(leaves, ["leaf"], min_docs), "leaf", "left_semi")
     listed = open_lines.groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    lines = stored(line_fields(docs.join(listed, "doc"), depth), "line-fields")
-    fields = lines.select("doc", "line", "leaf", F.explode("fields").alias("field"))
+    lines = stored(line_fields(docs.join(listed, "doc"), depth).withColumn("row", F.monotonically_increasing_id()),
+                   "line-fields")
+    fields = lines.select("row", "doc", "line", "leaf", F.explode("fields").alias("field"))
     constant = _in_many_docs(fields, ["field"], min_docs).withColumn("constant", F.lit(True))
     templates = checkpointed(
-        fields.join(constant, "field", "left").groupBy("doc", "line", "leaf")
+        fields.join(constant, "field", "left").groupBy("row", "doc", "line", "leaf")
         .agg(F.bit_xor(F.when(F.col("constant"), F.col("field")).otherwise(0)).alias("template"),
              F.avg(F.col("constant").isNotNull().cast("int")).alias("share"))
         .where(F.col("share") >= min_constant))
@@ -106,14 +111,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, mi
     """Per row: the id, the ``text`` without recurring lines, ``n_lines`` and ``n_dropped``.
 
     A line goes when its template, with at least ``min_constant`` of its words constant,
-    occurs in ``min_docs`` documents or more. Lines end at a line feed; blank lines stay.
+    occurs in ``min_docs`` different texts or more. Lines end at a line feed; blank lines stay.
 
     * a null text stays null with no lines; an empty text has one blank line
-    * rows that repeat id and text count as one document and are returned each
+    * rows that repeat a text count as one document, lose the same lines and are returned each
     * an empty table gives an empty result; other columns of ``docs`` are ignored
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       F.xxhash64(id_col, text_col).alias("doc"))
+                       F.xxhash64(text_col).alias("doc"))
     found = recurring_lines(rows.where("text IS NOT NULL"), min_docs, depth, min_constant)
     dropped = found.groupBy("doc").agg(F.collect_set("line").alias("dropped"))
     lines = F.split("text", "\n")

@@ -53,6 +53,15 @@ def test_recurring_templates_go_and_own_lines_stay(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_lose_only_lines_that_other_texts_share(spark):
+    own, shared = "Nobody else has written this very line today", "Subscribe now to our weekly letter for readers"
+    rows = [(i // 2, f"{own}\n{shared}") for i in range(12)] + [(50 + i, f"{'abcde'[i]} text\n{shared}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [r for r in line_templates.drop_recurring_lines(docs, min_docs=5).collect()]
+    assert len(got) == 16 and {r["text"] for r in got if r["doc_id"] < 50} == {own}
+    assert all(r["text"].endswith(" text") for r in got if r["doc_id"] >= 50)
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
 
 
