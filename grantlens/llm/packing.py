@@ -26,7 +26,9 @@ from grantlens.llm.tokens import ID_BYTES, text_encoder
 #: Width of a length class in tokens.
 GRAIN = 16
 #: Tokens that a task packs at once; bounds its memory.
-WINDOW_TOKENS = 4_000_000
+WINDOW_TOKENS = 2_000_000
+#: Rows of token ids that pass between Python and Spark at once.
+ROWS_AT_ONCE = 500
 #: The program ends when its optimum is proven to be this close.
 GAP = 1e-3
 PIECE_SCHEMA = ("id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -139,8 +141,10 @@ def encoded(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         for batch in batches:
-            ids = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                ids = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         encode, "id long, ids binary")
@@ -181,8 +185,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048,
                     rows.append((names[row], start, length, part, lengths[row], number, offset))
                     offset += length
                 number += 1
-            for first in range(0, len(rows), 5000):
-                columns = zip(*rows[first:first + 5000])
+            for first in range(0, len(rows), ROWS_AT_ONCE):
+                columns = zip(*rows[first:first + ROWS_AT_ONCE])
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                                  [c.split()[0] for c in PIECE_SCHEMA.split(", ")])

@@ -12,7 +12,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 #: A blank before other white space; only then can a piece hold a blank that ends a word.
 LOOSE_BLANK = re.compile(r" \s")
 #: Distinct words remembered in a task, and the longest word worth remembering.
-CACHED_WORDS, CACHED_LENGTH = 500_000, 64
+CACHED_WORDS, CACHED_LENGTH = 50_000, 64
 ID_BYTES = 4
 
 
