@@ -92,7 +92,7 @@ def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: fl
     """
     leaves = checkpointed(line_leaves(docs, depth))
     open_lines = leaves.join(_in_many_docs(leaves, ["leaf"], min_docs), "leaf", "left_semi")
-    listed = open_lines.groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    listed = stored(open_lines.groupBy("doc").agg(F.collect_set("line").alias("lines")), "open-lines")
     lines = stored(line_fields(docs.join(listed, "doc"), depth).withColumn("row", F.monotonically_increasing_id()),
                    "line-fields")
     fields = lines.select("row", "doc", "line", "leaf", F.explode("fields").alias("field"))
@@ -120,7 +120,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, mi
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("doc"))
     found = recurring_lines(rows.where("text IS NOT NULL"), min_docs, depth, min_constant)
-    dropped = found.groupBy("doc").agg(F.collect_set("line").alias("dropped"))
+    # A table of its own, so that the join can split the rows of a text with very many copies.
+    dropped = stored(found.groupBy("doc").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped", i.cast("long"))), "\n")
     return rows.join(dropped, "doc", "left").select(
