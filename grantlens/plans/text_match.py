@@ -103,14 +103,12 @@ def minhash_signatures(sets: DataFrame, key: str, column: str, n_hashes: int) ->
     return elems.groupBy(key).agg(*mins).select(key, F.array(*[f"_h{k}" for k in range(n_hashes)]).alias("mh"))
 
 
-def near_duplicate_abstracts(abstracts: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``(id_a, id_b, similarity)`` for abstracts whose 3-word shingle sets have Jaccard >= threshold.
+def matched_texts(abstracts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each award's text group, and ``(ga, gb, similarity)`` for groups with Jaccard >= threshold.
 
     Shingles are kept as 64-bit hashes. Abstracts with the same shingle set are first
     collapsed into one group (by a SHA-256 digest of the sorted set), so MinHash and
-    verification run once per distinct set. Group
-    pairs whose bands collide are verified exactly; the output expands each verified
-    group pair, and each group with itself (similarity 1), to award pairs.
+    verification run once per distinct set. Group pairs whose bands collide are verified exactly.
     """
     checkpoint_dir(abstracts.sparkSession)
     docs = with_tokens(abstracts.filter(F.col("abstract_text").isNotNull()), "abstract_text", "toks",
@@ -129,7 +127,29 @@ def near_duplicate_abstracts(abstracts: DataFrame, threshold: float = 0.8) -> Da
                 .select("ga", "gb", (F.size(F.array_intersect("sa", "sb"))
                                      / F.size(F.array_union("sa", "sb"))).alias("similarity"))
                 .filter(F.col("similarity") >= float(threshold)))
-    members = docs.select("gkey", "application_id")
+    return docs.select("gkey", "application_id"), verified
+
+
+def near_duplicate_links(abstracts: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``(id_a, id_b, similarity)``: near-duplicate abstracts without listing all pairs of copies.
+
+    The smallest award of each text stands for it: it is linked to every other award with
+    that text (similarity 1) and to the smallest award of every similar text.
+    """
+    members, verified = matched_texts(abstracts, threshold)
+    members = members.checkpoint(eager=True)
+    first = members.groupBy("gkey").agg(F.min("application_id").alias("first")).checkpoint(eager=True)
+    copies = members.join(first, "gkey").filter(F.col("application_id") > F.col("first")).select(
+        F.col("first").alias("x"), F.col("application_id").alias("y"), F.lit(1.0).alias("similarity"))
+    similar = (verified.join(first.toDF("ga", "x"), "ga").join(first.toDF("gb", "y"), "gb")
+               .select("x", "y", "similarity"))
+    return copies.unionByName(similar).select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
+                                              "similarity")
+
+
+def near_duplicate_abstracts(abstracts: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``(id_a, id_b, similarity)`` for all pairs of awards whose abstracts have Jaccard >= threshold, copies included."""
+    members, verified = matched_texts(abstracts, threshold)
     same = (members.withColumnRenamed("application_id", "x").join(
         members.withColumnRenamed("application_id", "y"), "gkey")
             .filter(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("similarity")))

@@ -585,6 +585,11 @@ def near_duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_match.near_duplicate_abstracts(Derived(spark, data_dir).abstracts)
 
 
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly identical abstracts as links between texts and from each text to its copies."""
+    return text_match.near_duplicate_links(Derived(spark, data_dir).abstracts)
+
+
 # Models -------------------------------------------------------------------------------
 
 def term_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

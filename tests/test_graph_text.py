@@ -125,3 +125,12 @@ def test_graph_queries_on_an_empty_graph(spark):
     edges = spark.createDataFrame([], "cui_a string, cui_b string, awards long")
     assert graph.pagerank(edges).count() == 0
     assert graph.connected_components(edges).count() == 0
+
+
+def test_near_duplicate_links_stay_linear_in_copies(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, text) for i in range(10, 40)] + [(5, text + " more"), (6, "quite another text here"), (7, None)]
+    links = text_match.near_duplicate_links(spark.createDataFrame(rows, "application_id long, abstract_text string"))
+    got = {(r["id_a"], r["id_b"]): r["similarity"] for r in links.collect()}
+    assert set(got) == {(10, i) for i in range(11, 40)} | {(5, 10)}
+    assert got[10, 11] == 1 and got[5, 10] == 58 / 59
