@@ -65,16 +65,38 @@ def clean_abstracts(abstracts: DataFrame, patterns: list[str] | None = None) ->
         "application_id", clean_abstract(F.col("abstract_text"), patterns).alias("clean_text"))
 
 
-def export_lines(items: DataFrame, abstracts: DataFrame) -> DataFrame:
-    """One tagger input line per ``(application_id, batch_id)`` item with an abstract.
+def input_lines(abstracts: DataFrame) -> DataFrame:
+    """``(application_id, line)`` of every abstract with a text, as the tagger reads it.
 
     The line is ``<id>|<cleaned text>`` with line breaks replaced by spaces; pipes stay.
     """
-    text = clean_abstracts(abstracts)
-    joined = items.select("application_id", "batch_id").join(text, "application_id")
-    return joined.select(
-        batch_file_name(F.col("batch_id")).alias("file_name"), "batch_id", "application_id",
-        F.concat(F.col("application_id").cast("string"), F.lit("|"), single_line(F.col("clean_text"))).alias("line"))
+    return clean_abstracts(abstracts).select("application_id", F.concat(
+        F.col("application_id").cast("string"), F.lit("|"), single_line(F.col("clean_text"))).alias("line"))
+
+
+def batch_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """The input ``lines`` of ``(application_id, batch_id)`` items, with their batch's file name."""
+    return items.select("application_id", "batch_id").join(lines, "application_id").select(
+        batch_file_name(F.col("batch_id")).alias("file_name"), "batch_id", "application_id", "line")
+
+
+def export_lines(items: DataFrame, abstracts: DataFrame) -> DataFrame:
+    """One tagger input line per ``(application_id, batch_id)`` item with an abstract."""
+    return batch_lines(items, input_lines(abstracts))
+
+
+def revised_lines(processed: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(application_id, old_batch_id, line)`` of tagged awards whose input line a newer abstract changes.
+
+    ``old`` and ``new`` are abstract tables. An award without an old text counts as
+    changed; one whose new text is missing or empty has nothing to tag and is left out.
+    """
+    before = input_lines(old).withColumnRenamed("line", "_old_line")
+    after = input_lines(new.filter(F.col("abstract_text") != ""))
+    return (processed.select("application_id", F.col("batch_id").alias("old_batch_id"))
+            .join(after, "application_id").join(before, "application_id", "left")
+            .filter(~F.col("line").eqNullSafe(F.col("_old_line")))
+            .select("application_id", "old_batch_id", "line"))
 
 
 def export_batch_files(batch_items: DataFrame, batches: DataFrame, abstracts: DataFrame) -> DataFrame:

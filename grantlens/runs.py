@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.parsing import strip_unicode
 from grantlens.operators.checks import require_empty
+from grantlens.operators.latest import upsert
 from grantlens.plans import (analytics, batching, catalog, funding, graph, loading, models, quality, search, tags, text_match,
                              trends)
 from grantlens.sources import catalog as catalog_source
@@ -372,6 +373,24 @@ def tagging_round(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      F.coalesce("items", F.lit(0)).cast("bigint").alias("items"))
 
 
+def retag_revised_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send tagged awards to the tagger again where downloaded archives revise their abstract.
+
+    Writes the updated ``abstract`` table, the registry with the new batches, their
+    awards (``retag_assignment``) and their input files. Tags and batch items stay as
+    they are, so the awards count as processed until new results are loaded.
+    """
+    d = Derived(spark, data_dir)
+    archives = d.raw.export_archives.filter(F.contains("path", F.lit("/abstracts/")))
+    fresh = loading.load_abstracts(scan_archives(archives, ["abstract_text"])).checkpoint(eager=True)
+    revised = batching.revised_lines(d.processed, d.abstracts, fresh).checkpoint(eager=True)
+    d.write(upsert(d.abstracts, fresh, ["application_id"]), "abstract")
+    assignment = d.write(batching.assign_batches(revised, d.raw.batches), "retag_assignment")
+    batching.write_batch_files(batching.batch_lines(assignment, revised), d.version_path("retag_files"))
+    d.write(d.raw.batches.select("id", "submitted", "done", "path").unionByName(batching.new_batches(assignment)), "batch")
+    return revised.join(assignment, "application_id").select("application_id", "old_batch_id", "batch_id", "line")
+
+
 def batches_awaiting_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted batches whose results are not loaded, with their job path."""
     return tags.awaiting_results(Derived(spark, data_dir).raw.batches).select("id", "path")

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from grantlens.functions import parsing
-from grantlens.plans import funding, loading, search, text_match
+from grantlens.plans import batching, funding, loading, search, text_match
 from grantlens.sources.archives import scan_archives
 from grantlens.sources.catalog import extract_catalog_entries
 from grantlens.sources.tag_lines import parse_tag_lines
@@ -86,3 +86,12 @@ def test_tagger_agreement(spark):
     given = spark.createDataFrame([(1, "A"), (3, "A"), (1, "C")], schema)
     got = {tuple(r) for r in text_match.tagger_agreement(matched, given).collect()}
     assert got == {("A", 1, 1, 1, 0.5, 0.5), ("B", 0, 1, 0, 0.0, None), ("C", 0, 0, 1, None, 0.0)}
+
+
+def test_revised_lines(spark):
+    schema = "application_id long, abstract_text string"
+    processed = spark.createDataFrame([(i, 10 + i) for i in range(1, 8)], "application_id long, batch_id long")
+    old = spark.createDataFrame([(1, "a\nb"), (2, "a"), (3, None), (5, "a"), (6, "a"), (8, "a")], schema)
+    new = spark.createDataFrame([(1, "a\rb"), (2, "A"), (3, "c"), (4, "d"), (5, ""), (6, None), (8, "b")], schema)
+    got = {tuple(r) for r in batching.revised_lines(processed, old, new).collect()}
+    assert got == {(2, 12, "2|A"), (3, 13, "3|c"), (4, 14, "4|d")}
