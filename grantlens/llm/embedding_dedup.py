@@ -115,12 +115,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
 
     * null labels, and vectors that are null, zero, of another length than most, or hold
       null or non-finite components, link with nothing
-    * rows that repeat an id are vectors of their own with that id; a null id takes no part
+    * rows that repeat an id are vectors of their own with that id, each judged by its own
+      vector and label; a null id takes no part
     * an empty table gives an empty result; other columns are ignored
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
                           F.col(vector_col).alias("vector"))
-    able = rows.where("id IS NOT NULL AND label IS NOT NULL AND size(vector) > 0")
+    usable = "id IS NOT NULL AND label IS NOT NULL AND size(vector) > 0"
+    able = rows.where(usable)
     sizes = able.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return _named(rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("root")), id_col)
@@ -129,13 +131,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
 
     def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            usable, units = _unit_vectors(batch, size)
-            kept = batch.filter(pa.array(usable))
-            turned_rows = [v.tobytes() for v in units @ axes]
-            yield pa.RecordBatch.from_arrays([kept.column("id"), kept.column("label"), pa.array(turned_rows, pa.binary())],
+            whole, units = _unit_vectors(batch, size)
+            turned_rows = np.full(len(whole), None, dtype=object)
+            turned_rows[whole] = [v.tobytes() for v in units @ axes]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(turned_rows, pa.binary())],
                                              ["id", "label", "vector"])
 
-    points = checkpointed(able.mapInArrow(turned, "id long, label string, vector binary"))
+    able_vector = F.when(F.expr(usable), F.col("vector")).alias("vector")
+    turned_rows = checkpointed(rows.select("id", "label", able_vector).mapInArrow(
+        turned, "id long, label string, vector binary"))
+    points = turned_rows.where("vector IS NOT NULL")
     nodes = checkpointed(points.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
     labels = nodes.groupBy("label").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"),
                                         F.min("node").alias("group"))
@@ -158,7 +163,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
               .select("label", "vector", (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("root", "node").alias("root")))
     linked = points.join(judged, ["label", "vector"]).select("id", "n_links", "root")
-    rest = rows.select("id").join(points.select("id"), "id", "left_anti")
+    rest = turned_rows.where("vector IS NULL")
     return _named(linked.unionByName(rest.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("root"))),
                   id_col)
 

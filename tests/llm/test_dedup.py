@@ -117,6 +117,13 @@ def test_embeddings_match_all_pairs(spark, tile):
     assert any(n for n, _, _ in want.values())
 
 
+def test_rows_with_a_repeated_vector_id_all_stay(spark):
+    rows = [(1, [1.0, 0.0], "a"), (1, None, "a"), (1, [1.0, 0.0], None), (2, [1.0, 0.0], "a"), (None, [1.0, 0.0], "a")]
+    got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string"))
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [
+        (1, 1, 1, True), (1, 0, 1, True), (1, 0, 1, True), (2, 1, 1, False), (None, 0, None, None)]))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert exact_dedup.exact_duplicates(docs).count() == 0
