@@ -87,11 +87,13 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     return Profiles(languages, grams, ranks)
 
 
-def best_language(text: str | None, profiles: Profiles, size: int = PROFILE_SIZE) -> tuple[str, float]:
+def best_language(text: str | None, profiles: Profiles, size: int = PROFILE_SIZE) -> tuple[str | None, float]:
     """The nearest profile's language and 1 minus its distance as a share of the largest possible one."""
     codes, counts = gram_counts(text or "")
-    if not len(codes) or not profiles.languages or codes[-1] >> POINT_BITS == 0:
+    if not len(codes) or codes[-1] >> POINT_BITS == 0:
         return UNDETERMINED, 0.0
+    if not profiles.languages:
+        return None, 0.0
     own = codes[np.argsort(-counts, kind="stable")[:size]]
     places = np.minimum(np.searchsorted(profiles.grams, own), len(profiles.grams) - 1)
     ranks = np.where(profiles.grams[places] == own, profiles.ranks[:, places], -1)
@@ -103,8 +105,8 @@ def best_language(text: str | None, profiles: Profiles, size: int = PROFILE_SIZE
 def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the id, ``lang_pred`` and ``score`` between 0 and 1, from the whole text.
 
-    * a null text, or one without letters, is ``und`` with score 0; so is every text when
-      there are no profiles
+    * a null text, or one without letters, is ``und`` with score 0
+    * without profiles, a text with letters has a null language and score 0
     * equally near profiles: the first language in alphabetical order
     * repeated rows are judged alike; an empty table gives an empty result; other columns
       of ``docs`` are ignored

@@ -31,7 +31,8 @@ def test_texts_without_letters_are_undetermined(spark):
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify_languages(docs, profiles).collect()}
     assert got[1] == got[2] == got[3] == ("und", 0.0) and got[4] == ("en", 1.0)
     none = language.learn_profiles(docs.limit(0))
-    assert {r["lang_pred"] for r in language.identify_languages(docs, none).collect()} == {"und"}
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, none).collect()}
+    assert got == {1: "und", 2: "und", 3: "und", 4: None}
 
 
 def test_gram_counts_of_long_texts_add_up(monkeypatch):
