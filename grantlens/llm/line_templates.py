@@ -2,8 +2,11 @@
 
 Lines are parsed by a tree of fixed depth, as log templates are: first by their number
 of words, then by their leading words, where a word with a digit counts as variable. In
-a leaf, a word stays in the template where enough documents have it at that position;
-the others are variable fields. Lines whose template recurs in enough documents go.
+a leaf, the words of a line are ranked by how many documents have them at that position.
+Wherever that number falls clearly from one word to the next, the words so far are a
+template and the rest variable fields. Only shares count, so a template stays whole
+however often the values of its fields occur. Lines with a template that recurs in enough
+documents go.
 Copies of one text count as one document, so being copied alone empties no text.
 """
 
@@ -14,12 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.llm.storage import checkpointed, stored
 
 VARIABLE = "<*>"
+#: A word in less than this share of the documents of the next more common one can be a field's value.
+CONSTANT_SHARE = 0.8
 HAS_DIGIT = re.compile(r"\d").search
 
 
@@ -76,17 +81,17 @@ def line_fields(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _in_many_docs(rows: DataFrame, keys: list[str], min_docs: int) -> DataFrame:
-    """The ``keys`` that occur in at least ``min_docs`` documents of ``rows``.
+    """The ``keys`` that occur in at least ``min_docs`` documents of ``rows``, and in how many as ``docs``.
 
     Written as a table of its own, so that a join with it is broadcast if it is small and
     can otherwise split a very common key.
     """
     return stored(rows.select(*keys, "doc").distinct().groupBy(*keys).agg(F.count("*").alias("docs"))
-                  .where(F.col("docs") >= min_docs).select(*keys), "recurring")
+                  .where(F.col("docs") >= min_docs), "recurring")
 
 
 def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: float) -> DataFrame:
-    """``(doc, line)`` of the lines whose template occurs in at least ``min_docs`` documents.
+    """``(doc, line)`` of the lines with a template that occurs in at least ``min_docs`` documents.
 
     Rows with the same ``doc`` have the same text; each is parsed, and all count once.
     """
@@ -95,13 +100,14 @@ def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: fl
     listed = stored(open_lines.groupBy("doc").agg(F.collect_set("line").alias("lines")), "open-lines")
     lines = stored(line_fields(docs.join(listed, "doc"), depth).withColumn("row", F.monotonically_increasing_id()),
                    "line-fields")
-    fields = lines.select("row", "doc", "line", "leaf", F.explode("fields").alias("field"))
-    constant = _in_many_docs(fields, ["field"], min_docs).withColumn("constant", F.lit(True))
+    fields = lines.select("row", "doc", "line", "leaf", F.size("fields").alias("words"), F.explode("fields").alias("field"))
+    commonest = Window.partitionBy("row").orderBy(F.desc("docs"))
     templates = checkpointed(
-        fields.join(constant, "field", "left").groupBy("row", "doc", "line", "leaf")
-        .agg(F.bit_xor(F.when(F.col("constant"), F.col("field")).otherwise(0)).alias("template"),
-             F.avg(F.col("constant").isNotNull().cast("int")).alias("share"))
-        .where(F.col("share") >= min_constant))
+        fields.join(_in_many_docs(fields, ["field"], min_docs), "field")
+        .select("doc", "line", "leaf", "words", "docs", F.lead("docs", 1, 0).over(commonest).alias("next"),
+                F.bit_xor("field").over(commonest).alias("template"), F.count("*").over(commonest).alias("constant"))
+        .where((F.col("next") < F.col("docs") * CONSTANT_SHARE) & (F.col("constant") >= F.col("words") * min_constant))
+        .select("doc", "line", "leaf", "template"))
     keys = ["leaf", "template"]
     return templates.join(_in_many_docs(templates, keys, min_docs), keys, "left_semi").select("doc", "line")
 
@@ -110,7 +116,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, mi
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the id, the ``text`` without recurring lines, ``n_lines`` and ``n_dropped``.
 
-    A line goes when its template, with at least ``min_constant`` of its words constant,
+    A line goes when a template of it, with at least ``min_constant`` of its words constant,
     occurs in ``min_docs`` different texts or more. Lines end at a line feed; blank lines stay.
 
     * a null text stays null with no lines; an empty text has one blank line

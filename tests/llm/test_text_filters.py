@@ -63,6 +63,18 @@ def test_copies_of_a_text_lose_only_lines_that_other_texts_share(spark):
     assert all(r["text"].endswith(" text") for r in got if r["doc_id"] >= 50)
 
 
+@pytest.mark.parametrize("size", [300, 1000, 5000])
+def test_a_template_recurs_at_every_size(spark, size):
+    # Made-up notices with two fields of 50 values each, among as many lines of another template with the same start.
+    values = [a + b for a in "abcdefghij" for b in "vwxyz"]
+    rand = random.Random(size)
+    rows = [(i, f"This page was {kind} by {rand.choice(values)} for {rand.choice(values)} {end}\n{chr(0x4e00 + i)}")
+            for i in range(size) for kind, end in [[("written", "last year"), ("paid", "and others")][i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = line_templates.drop_recurring_lines(docs, min_constant=0.8).collect()
+    assert len(got) == size and {r["n_dropped"] for r in got} == {1}
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
 
 
