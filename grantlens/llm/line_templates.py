@@ -6,7 +6,7 @@ a leaf, the words of a line are ranked by how many documents have them at that p
 Wherever that number falls clearly from one word to the next, the words so far are a
 template and the rest variable fields. Only shares count, so a template stays whole
 however often the values of its fields occur. Lines with a template that recurs in enough
-documents go.
+documents go. Longer passages go where an earlier document has them.
 Copies of one text count as one document, so being copied alone empties no text.
 """
 
@@ -48,17 +48,21 @@ def _longs(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, dtype=np.int64))
 
 
-def line_leaves(docs: DataFrame, depth: int) -> DataFrame:
-    """``(doc, line, leaf)`` for every line with a word; lines count from 0."""
+def line_leaves(docs: DataFrame, depth: int, passage_words: int) -> DataFrame:
+    """``(doc, line, leaf, passage)`` for every line with a word; lines count from 0.
+
+    ``passage`` hashes all words of a line with more than ``passage_words``; others have null.
+    """
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, i, leaf_of(words, depth))
+            rows = [(doc, i, leaf_of(words, depth), _hash(" ".join(words)) if len(words) > passage_words else None)
                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                     for i, words in enumerate(map(str.split, text.split("\n"))) if words]
-            yield pa.RecordBatch.from_arrays([_longs(c) for c in zip(*rows)] if rows else [_longs([])] * 3,
-                                             ["doc", "line", "leaf"])
+            columns = list(zip(*rows)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([*map(_longs, columns[:3]), pa.array(columns[3], pa.int64())],
+                                             ["doc", "line", "leaf", "passage"])
 
-    return docs.select("doc", "text").mapInArrow(parsed, "doc long, line long, leaf long")
+    return docs.select("doc", "text").mapInArrow(parsed, "doc long, line long, leaf long, passage long")
 
 
 def line_fields(docs: DataFrame, depth: int) -> DataFrame:
@@ -90,12 +94,27 @@ def _in_many_docs(rows: DataFrame, keys: list[str], min_docs: int) -> DataFrame:
                   .where(F.col("docs") >= min_docs), "recurring")
 
 
-def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: float) -> DataFrame:
+def later_passages(passages: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(doc, line)`` of the ``passages`` that are not in the first document of their ``passage``.
+
+    The first document is the one whose text has the smallest ``id``.
+    """
+    ids = docs.groupBy("doc").agg(F.min("id").alias("id"))
+    placed = stored(passages.distinct().join(ids, "doc"), "passages")
+    first = stored(placed.groupBy("passage").agg(F.min(F.struct("id", "doc")).alias("first"))
+                   .select("passage", F.col("first.doc").alias("first")), "first-passages")
+    return placed.join(first, "passage").where(F.col("doc") != F.col("first")).select("doc", "line")
+
+
+def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: float, passage_words: int) -> DataFrame:
     """``(doc, line)`` of the lines with a template that occurs in at least ``min_docs`` documents.
 
+    Lines of more than ``passage_words`` words recur from the second document on if all
+    their words do, and are left out in the first document.
+
     Rows with the same ``doc`` have the same text; each is parsed, and all count once.
     """
-    leaves = checkpointed(line_leaves(docs, depth))
+    leaves = checkpointed(line_leaves(docs, depth, passage_words))
     open_lines = leaves.join(_in_many_docs(leaves, ["leaf"], min_docs), "leaf", "left_semi")
     listed = stored(open_lines.groupBy("doc").agg(F.collect_set("line").alias("lines")), "open-lines")
     lines = stored(line_fields(docs.join(listed, "doc"), depth).withColumn("row", F.monotonically_increasing_id()),
@@ -107,17 +126,24 @@ def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: fl
         .select("doc", "line", "leaf", "words", "docs", F.lead("docs", 1, 0).over(commonest).alias("next"),
                 F.bit_xor("field").over(commonest).alias("template"), F.count("*").over(commonest).alias("constant"))
         .where((F.col("next") < F.col("docs") * CONSTANT_SHARE) & (F.col("constant") >= F.col("words") * min_constant))
-        .select("doc", "line", "leaf", "template"))
+        .select("doc", "line", "leaf", "template", "words"))
     keys = ["leaf", "template"]
-    return templates.join(_in_many_docs(templates, keys, min_docs), keys, "left_semi").select("doc", "line")
+    found = templates.join(_in_many_docs(templates, keys, min_docs), keys, "left_semi")
+    passages = leaves.where("passage IS NOT NULL").select("doc", "line", "passage")
+    repeated = passages.join(_in_many_docs(passages, ["passage"], 2), "passage", "left_semi").unionByName(
+        found.where(F.col("words") > passage_words).select("doc", "line", F.xxhash64(*keys).alias("passage")))
+    return (found.where(F.col("words") <= passage_words).select("doc", "line")
+            .unionByName(later_passages(repeated, docs)))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min_constant: float = 0.5,
-                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         passage_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the id, the ``text`` without recurring lines, ``n_lines`` and ``n_dropped``.
 
     A line goes when a template of it, with at least ``min_constant`` of its words constant,
     occurs in ``min_docs`` different texts or more. Lines end at a line feed; blank lines stay.
+    Of a line with more than ``passage_words`` words, the text with the smallest id keeps its
+    own; the others lose theirs, from the second text on if the words are all the same.
 
     * a null text stays null with no lines; an empty text has one blank line
     * rows that repeat a text count as one document, lose the same lines and are returned each
@@ -125,7 +151,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, mi
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("doc"))
-    found = recurring_lines(rows.where("text IS NOT NULL"), min_docs, depth, min_constant)
+    found = recurring_lines(rows.where("text IS NOT NULL"), min_docs, depth, min_constant, passage_words)
     # A table of its own, so that the join can split the rows of a text with very many copies.
     dropped = stored(found.groupBy("doc").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
     lines = F.split("text", "\n")

@@ -75,6 +75,17 @@ def test_a_template_recurs_at_every_size(spark, size):
     assert len(got) == size and {r["n_dropped"] for r in got} == {1}
 
 
+def test_the_first_text_keeps_a_long_passage_and_later_ones_lose_it(spark):
+    passage, shorter = (" ".join(f"w{chr(0x4e00 + i)}" for i in range(n)) for n in (51, 50))
+    form = "Dear reader of " + " ".join(f"v{chr(0x4e00 + i)}" for i in range(60))
+    rows = [(i, f"{'abcd'[i]} text\n{passage}\n{shorter}") for i in (3, 1, 2)] + [(1, f"b text\n{passage}\n{shorter}")]
+    rows += [(10 + i, form + f" {'abcdefghijkl'[i]}") for i in range(12)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_dropped"]) for r in got) == [
+        (1, 0), (1, 0), (2, 1), (3, 1), (10, 0), *((i, 1) for i in range(11, 22))]
+    assert all(r["text"].endswith(" text\n" + shorter) for r in got if r["doc_id"] in (2, 3))
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
 
 
