@@ -1,6 +1,7 @@
 """Licences of files: notices matched by TF-IDF cosine, else the nearest licence file's.
 
-Every line of every text is a passage; a licence file is one passage as a whole, too.
+Every line of every text is a passage, and so is every run of consecutive sentences or
+parts of wrapped ones, up to twice the longest notice; a licence file is one as a whole, too.
 Passages are compared with known notices as sparse TF-IDF vectors. Only passages with a
 word that a match cannot do without are compared. A file without a notice of its own
 takes the licence of the licence file in its directory or the nearest one above.
@@ -21,6 +22,8 @@ from grantlens.llm.storage import checkpointed
 NOTICES_FILE = Path(__file__).with_name("license_notices.txt")
 WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
+#: Where a text is cut into sentences and lines.
+PIECE_END = r"\n|(?<=[.!?:;])\s+"
 #: Number of the passage that is a whole licence file.
 WHOLE_FILE = -1
 
@@ -63,6 +66,23 @@ def notice_vectors(notices: list[tuple[str, str]], passages: int, found_in: dict
     return weights, vectors, needed
 
 
+def runs_of_pieces(files: DataFrame, needed: Column, most_words: int) -> DataFrame:
+    """``(file, passage, pieces, words)``: runs of consecutive pieces with a needed word and ``most_words`` at most.
+
+    ``passage`` is the run's first piece and ``pieces`` their number, from 1.
+    """
+    texts = files.where(F.arrays_overlap(words_of(F.col("text")), needed))
+    split = F.filter(F.transform(F.split("text", PIECE_END), words_of), lambda words: F.size(words) > 0)
+    # Behind a generator, so that the text is not split again for every piece.
+    texts = texts.select("file", F.explode(F.array(split)).alias("split"))
+    ahead = F.transform("split", lambda _, i: F.slice("split", i + 1, most_words))
+    starts = texts.select("file", F.posexplode(ahead).alias("passage", "ahead"))
+    starts = starts.where(F.arrays_overlap(F.flatten("ahead"), needed))
+    runs = starts.select("file", "passage", "ahead", F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("pieces"))
+    runs = runs.select("file", "passage", "pieces", F.flatten(F.slice("ahead", 1, F.col("pieces"))).alias("words"))
+    return runs.where((F.size("words") <= most_words) & F.arrays_overlap("words", needed))
+
+
 def own_licenses(files: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
     """``(file, license, score)`` of the best matching notice of each file that has one."""
     spark = files.sparkSession
@@ -77,9 +97,12 @@ def own_licenses(files: DataFrame, notices: list[tuple[str, str]], threshold: fl
     weights, vectors, needed = notice_vectors(notices, found_in.pop("", 0), found_in, threshold)
     if not needed:
         return spark.createDataFrame([], "file long, license string, score double")
-    open_passages = passages.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(needed)))))
+    needed_words = F.array(*map(F.lit, sorted(needed)))
+    longest = max(len(re.findall(r"[^\W_]+(?:\.\d+)*", text)) for _, text in notices)
+    open_passages = (passages.where(F.arrays_overlap("words", needed_words)).withColumn("pieces", F.lit(0))
+                     .unionByName(runs_of_pieces(files, needed_words, 2 * longest)))
     weight_table = spark.createDataFrame(list(weights.items()), "word string, weight double")
-    keys = ["file", "passage"]
+    keys = ["file", "passage", "pieces"]
     terms = checkpointed(
         open_passages.select(*keys, F.explode("words").alias("word")).groupBy(*keys, "word").agg(F.count("*").alias("n"))
         .join(weight_table, "word", "left")

@@ -120,6 +120,19 @@ def test_licences_by_notice_and_by_nearest_folder(spark):
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_wrapped_notices_and_notices_inside_a_paragraph_are_found(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    prose = "Some words about research that nobody licensed in any way at all."
+    rows = [(1, f"import os\n{header}\nprint(os.name)"), (2, "This tool is small and fast. Released under the MIT License."),
+            (3, f"{prose} {prose}\n{prose}"), (4, f"{prose} Released under\nthe MIT License. {prose}")]
+    files = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "concat('x/', doc_id) AS path")
+    got = {r["doc_id"]: r["license"] for r in license_scan.scan_licenses(files).collect()}
+    assert got == {1: "GPL-3.0", 2: "MIT", 3: None, 4: "MIT"}
+
+
 @pytest.mark.parametrize("notice", [w for _, w in license_scan.known_notices()][:4])
 def test_every_notice_needs_a_word_of_its_own(notice):
     _, vectors, needed = license_scan.notice_vectors([("X", notice)], 1000, {"the": 900}, 0.7)
