@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import (byte_bpe, embedding_dedup, exact_dedup, language, line_templates, packing, simhash,
-                           token_counts, url_filter)
+from grantlens.llm import (byte_bpe, decontamination, embedding_dedup, exact_dedup, language, line_templates, packing,
+                           simhash, token_counts, url_filter)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,11 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return line_templates.drop_recurring_lines(table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how many of its words belong to passages of the benchmark, and of which items."""
+    found = decontamination.find_test_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end_word"] - s["first_word"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
