@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm import (byte_bpe, decontamination, embedding_dedup, exact_dedup, language, line_templates, packing,
-                           simhash, token_counts, url_filter)
+                           simhash, token_counts, url_filter, whitening)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,19 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end_word"] - s["first_word"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, one a row, with figures of the fit.
+
+    ``deviation`` is the squared distance to the mean, times the squared number of vectors.
+    """
+    found, fit = whitening.whiten(table(spark, data_dir, "embeddings"))
+    apart = F.zip_with("steps", F.array(*(F.lit(s).cast("long") for s in fit.sums)),
+                       lambda x, s: (x * F.lit(fit.count).cast("long") - s).cast("decimal(19,0)"))
+    squared = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)"))
+    shares = F.array(*(F.lit(float(v / fit.total_variance)) for v in fit.variances)).cast("array<double>")
+    return (found.select("vec_id", squared.cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.count).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(shares, F.col("at")).alias("explained"),
+                    F.lit(fit.identity_error).alias("identity_error")))
