@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ INNER_STEPS, GUARDS, DIRECTIONS = 4, 4, 6
 EXACT, STALLED = 64 * np.finfo(float).eps, 1e-11
 #: Vectors in one block of the table that products read.
 BLOCK = 4096
+#: Bits in the lower part of a long.
+HALF = 30
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -68,15 +72,24 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
     return stored(vectors.mapInArrow(packed, "block binary"), "vector-blocks")
 
 
-def summed(blocks: DataFrame, size: int, of_matrix: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+def summed(blocks: DataFrame, size: int, of_matrix: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of ``of_matrix`` over all blocks, flat. Tasks add up their blocks; Spark adds up the tasks."""
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(of_matrix, _matrices(batches, size)))
         if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel().astype(float)])], ["total"])
 
-    cells = blocks.mapInArrow(added, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value")).collect()
-    return np.array([value for _, value in sorted(cells)])
+    totals = blocks.mapInArrow(added, "total array<double>")
+    return totals.select(Summarizer.sum(array_to_vector("total"))).first()[0].toArray()
+
+
+def summed_exactly(blocks: DataFrame, size: int, of_matrix: Callable[[np.ndarray], np.ndarray]) -> list[int]:
+    """As :func:`summed`, for longs: their upper and lower bits are added apart, so that no digit is lost."""
+    def halves(matrix: np.ndarray) -> np.ndarray:
+        total = of_matrix(matrix)
+        return np.concatenate([total >> HALF, total & (1 << HALF) - 1])
+
+    return [(int(high) << HALF) + int(low) for high, low in zip(*np.split(summed(blocks, size, halves), 2))]
 
 
 def _orthonormal(new: np.ndarray, base: np.ndarray) -> np.ndarray:
@@ -158,12 +171,10 @@ def leading_eigenvectors(product: Product, size: int, count: int) -> tuple[np.nd
 def fit_components(vectors: DataFrame, size: int, count: int) -> Components:
     """The ``count`` leading components of the distinct ``vectors``, a table of one column with ``size`` longs a row.
 
-    Components without variance are left out.
+    At least one row is needed. Components without variance are left out.
     """
     blocks = _blocks(vectors.distinct(), size)
-    totals = [int(v) for v in summed(blocks, size, lambda m: np.append(m.sum(axis=0), len(m)), "long")]
-    if not totals:
-        return Components(0, [0] * size, np.zeros((size, 0)), np.zeros(0), 0.0, 0.0)
+    totals = summed_exactly(blocks, size, lambda m: np.append(m.sum(axis=0), len(m)))
     *sums, rows = totals
     mean = np.array(sums) / rows
 
@@ -206,7 +217,8 @@ def whiten(vectors: DataFrame, count: int = 4, scale: int = 256, id_col: str = "
     sizes = rows.groupBy(F.size("steps").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = sizes["size"] if sizes else 1
     rows = rows.where(F.size("steps") == size)
-    fit = fit_components(rows.select("steps"), size, count)
+    fit = (fit_components(rows.select("steps"), size, count) if sizes
+           else Components(0, [0], np.zeros((1, 0)), np.zeros(0), 0.0, 0.0))
 
     def whitened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
