@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +25,8 @@ INNER_STEPS, GUARDS, DIRECTIONS = 4, 4, 6
 EXACT, STALLED = 64 * np.finfo(float).eps, 1e-11
 #: Vectors in one block of the table that products read.
 BLOCK = 4096
-#: Bits in the lower part of a long.
-HALF = 30
+#: Tasks that add up the sums of all others.
+ADDERS = 4
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -73,23 +71,24 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
 
 
 def summed(blocks: DataFrame, size: int, of_matrix: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``of_matrix`` over all blocks, flat. Tasks add up their blocks; Spark adds up the tasks."""
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(of_matrix, _matrices(batches, size)))
-        if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array([total.ravel().astype(float)])], ["total"])
+    """The sum of ``of_matrix`` (doubles or longs) over all blocks, flat.
 
-    totals = blocks.mapInArrow(added, "total array<double>")
-    return totals.select(Summarizer.sum(array_to_vector("total"))).first()[0].toArray()
+    Tasks add up their blocks, ``ADDERS`` tasks the sums of the tasks, and the driver theirs.
+    """
+    def partial(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = sum(arrays)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([total.dtype.str])], ["total", "kind"])
 
+    def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return partial(map(of_matrix, _matrices(batches, size)))
 
-def summed_exactly(blocks: DataFrame, size: int, of_matrix: Callable[[np.ndarray], np.ndarray]) -> list[int]:
-    """As :func:`summed`, for longs: their upper and lower bits are added apart, so that no digit is lost."""
-    def halves(matrix: np.ndarray) -> np.ndarray:
-        total = of_matrix(matrix)
-        return np.concatenate([total >> HALF, total & (1 << HALF) - 1])
+    def of_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return partial(np.frombuffer(r["total"], r["kind"]) for batch in batches for r in batch.to_pylist())
 
-    return [(int(high) << HALF) + int(low) for high, low in zip(*np.split(summed(blocks, size, halves), 2))]
+    schema = "total binary, kind string"
+    rows = blocks.mapInArrow(of_blocks, schema).repartition(ADDERS).mapInArrow(of_partials, schema).collect()
+    return sum(np.frombuffer(r["total"], r["kind"]) for r in rows)
 
 
 def _orthonormal(new: np.ndarray, base: np.ndarray) -> np.ndarray:
@@ -174,7 +173,7 @@ def fit_components(vectors: DataFrame, size: int, count: int) -> Components:
     At least one row is needed. Components without variance are left out.
     """
     blocks = _blocks(vectors.distinct(), size)
-    totals = summed_exactly(blocks, size, lambda m: np.append(m.sum(axis=0), len(m)))
+    totals = summed(blocks, size, lambda m: np.append(m.sum(axis=0), len(m))).tolist()
     *sums, rows = totals
     mean = np.array(sums) / rows
 
