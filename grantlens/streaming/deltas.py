@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-_ATTEMPT = re.compile(r"/epoch=(\d+)/attempt=([^/]+)/")
+_ATTEMPT = re.compile(r"/epoch=(-?\d+)/attempt=([^/]+)/")
 
 
 def write_delta(df: DataFrame, table_dir: str, epoch: int) -> None:

@@ -1,162 +1,172 @@
 """Load tagger result files as they arrive, and keep the yearly concept shares current.
 
-Stream rows are result-file lines ``(batch_id, fetched_at, line_no, line)``; a file
-with no lines arrives as one row with a NULL line so that its batch still becomes
-done. Arrival order is ``(fetched_at, batch_id)``: a file replaces every earlier tag
-of the awards it names, so the current tag table keeps, per award, the rows of the
-latest-arriving file that names it. Each micro-batch writes
+Stream rows are result-file lines ``(batch_id, fetched_at, line_no, line)``; lines count
+from 1, and a file with no lines arrives as one row with a NULL line. Arrival order is
+``(fetched_at, batch_id)``: a file replaces every earlier tag of the awards it names.
 
-* ``tags/epoch=N``: the valid rows of its files with their arrival key, then
-* ``done/epoch=N``: the ids of its batches, which are done from then on, and every
-  few micro-batches ``tags_snapshot/epoch=N``: the whole current tag table,
+The tag table is keyed streaming state: an award's tags, with the arrival that brought
+them, lie under its id. A micro-batch reads and writes the awards that its files name and
+no others. What it changes goes on to two small tables, of which it writes new versions:
 
-and, when counts are maintained, new versions of two small tables:
+* ``term_counts``: ``(fy, cui, term, n)``, tags per label (labels are kept so that the
+  greatest label stays exact when rows go away), and
+* ``year_counts``: ``(fy, count)``, awards of batches that are done.
 
-* ``term_counts/epoch=N``: ``(fy, cui, term, n)``, tag counts per label, updated by
-  adding the new rows and subtracting the rows they replace (labels are kept so
-  the greatest label stays exact when rows go away), and
-* ``year_counts/epoch=N``: processed awards per year, updated with the awards of
-  batches that became done in this micro-batch.
-
-``count_term_year`` after any micro-batch is derived from the latest versions.
+Batches are state as well, so a batch that is done already is never counted again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from grantlens.operators.checks import require_empty
-from grantlens.operators.latest import last_source_wins
-from grantlens.plans.tags import TAG_COLUMNS, duplicate_tags
+from grantlens.plans.tags import TAG_COLUMNS
 from grantlens.plans.trends import count_year
 from grantlens.sources.tag_lines import parse_tag_lines
-from grantlens.streaming.deltas import latest_version, read_deltas, read_version, run_to_end, write_delta
-
-def _arrival():
-    """Arrival order of result files: fetch time, then batch id."""
-    return F.struct(F.col("fetched_at"), F.col("batch_id"))
-
-_TAG_SCHEMA = ("application_id bigint, cui string, term string, score string, type string, misc string, "
-               "location string, path string, fetched_at timestamp, batch_id bigint")
-
-
-def _tag_rows(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """Tag rows with their arrival key: the newest snapshot before ``before`` plus later deltas."""
-    deltas = read_deltas(spark, f"{table_dir}/tags", _TAG_SCHEMA)
-    if before is not None:
-        deltas = deltas.filter(F.col("epoch") < before)
-    snapshot = latest_version(spark, f"{table_dir}/tags_snapshot", before)
-    if snapshot is None:
-        return deltas.drop("epoch")
-    at, rows = snapshot
-    return rows.unionByName(deltas.filter(F.col("epoch") > at).drop("epoch"))
-
+from grantlens.streaming.deltas import read_deltas, read_version, run_to_end, write_delta
 
-def current_tags(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The tag table after all micro-batches (or those before epoch ``before``)."""
-    arrived = _tag_rows(spark, table_dir, before).withColumn("_arrival", _arrival())
-    return last_source_wins(arrived, "application_id", "_arrival").select(*TAG_COLUMNS)
+VALUES = TAG_COLUMNS[1:]
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGES = "application_id bigint, fy int, batch_id bigint, cui string, term string, n int"
 
 
-def _snapshot(spark: SparkSession, table_dir: str, epoch: int) -> None:
-    """Write the tag table as of ``epoch`` (with arrival keys) as a new snapshot version.
+class TagReplacement(StatefulProcessor):
+    """Keeps each award's tags from the file that arrived last, and which batches are done.
 
-    Readers then merge this snapshot with later deltas only; nothing is deleted.
+    The key is ``(application_id, NULL)`` for tags and ``(NULL, batch_id)`` for files. Rows
+    that come out are tags gained (``n`` 1) and lost (-1), and batches newly done.
     """
-    arrived = _tag_rows(spark, table_dir, epoch + 1).withColumn("_arrival", _arrival())
-    current = last_source_wins(arrived, "application_id", "_arrival").drop("_arrival")
-    write_delta(current, f"{table_dir}/tags_snapshot", epoch)
 
-
-def done_batch_ids(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """Batches whose result file arrived (in micro-batches before epoch ``before``)."""
-    deltas = read_deltas(spark, f"{table_dir}/done", "batch_id bigint")
-    if before is not None:
-        deltas = deltas.filter(F.col("epoch") < before)
-    return deltas.select("batch_id").distinct()
-
-
-def _apply_files(spark: SparkSession, batch: DataFrame, epoch: int, table_dir: str,
-                 awards: DataFrame | None, batch_items: DataFrame | None, batches: DataFrame | None,
-                 snapshot_every: int) -> None:
-    files = batch.select("batch_id", "fetched_at").distinct()
-    parsed = parse_tag_lines(batch.filter(F.col("line").isNotNull()).select("batch_id", "line_no", "line"))
-    require_empty(duplicate_tags(parsed), "repeated (application_id, cui) in one result file")
-    rows = parsed.join(files, "batch_id").withColumn("_arrival", _arrival())
-    new_rows = last_source_wins(rows, "application_id", "_arrival").select(*TAG_COLUMNS, "fetched_at", "batch_id")
-    new_rows = new_rows.checkpoint(eager=True)
-
-    if awards is not None:
-        _update_counts(spark, epoch, table_dir, new_rows, files, awards, batch_items, batches)
-    write_delta(new_rows, f"{table_dir}/tags", epoch)
-    write_delta(files.select("batch_id"), f"{table_dir}/done", epoch)
-    if snapshot_every and (epoch + 1) % snapshot_every == 0:
-        _snapshot(spark, table_dir, epoch)
-
-
-def _update_counts(spark: SparkSession, epoch: int, table_dir: str, new_rows: DataFrame, files: DataFrame,
-                   awards: DataFrame, batch_items: DataFrame, batches: DataFrame) -> None:
-    years_of = awards.select("application_id", "fy")
-    affected = new_rows.select("application_id").distinct()
-    earlier = _tag_rows(spark, table_dir, epoch).join(affected, "application_id", "left_semi")
-    replaced = last_source_wins(earlier.withColumn("_arrival", _arrival()), "application_id", "_arrival")
-    # Whatever the processing order, the rows that count are those of the latest arrival.
-    current = last_source_wins(earlier.unionByName(new_rows).withColumn("_arrival", _arrival()),
-                               "application_id", "_arrival")
-
-    def signed(df: DataFrame, sign: int) -> DataFrame:
-        return (df.filter(F.col("cui") != "").select("application_id", "cui", "term").join(years_of, "application_id")
-                .groupBy("fy", "cui", "term").agg((F.count(F.lit(1)) * F.lit(sign)).alias("n")))
-
-    old_counts = read_version(spark, f"{table_dir}/term_counts", epoch)
-    parts = [signed(current, 1), signed(replaced, -1)]
-    if old_counts is not None:
-        parts.append(old_counts.select("fy", "cui", "term", "n"))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    term_counts = merged.groupBy("fy", "cui", "term").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
-
-    old_years = read_version(spark, f"{table_dir}/year_counts", epoch)
-    initially_done = batches.filter(F.coalesce(F.col("done"), F.lit(False))).select(F.col("id").alias("batch_id"))
-    already_done = done_batch_ids(spark, table_dir, before=epoch).unionByName(initially_done)
-    if old_years is None:
-        base_items = batch_items.join(initially_done, "batch_id", "left_semi")
-        old_years = count_year(base_items.join(awards.select("application_id", "fy"), "application_id"))
-    newly_done = (files.select("batch_id").join(batches.select(F.col("id").alias("batch_id")), "batch_id", "left_semi")
-                  .join(already_done, "batch_id", "left_anti"))
-    new_items = batch_items.join(newly_done, "batch_id", "left_semi").join(
-        awards.select("application_id", "fy"), "application_id")
-    year_counts = old_years.select("fy", "count").unionByName(count_year(new_items)).groupBy("fy").agg(
-        F.sum("count").cast("bigint").alias("count"))
-
-    write_delta(term_counts, f"{table_dir}/term_counts", epoch)
-    write_delta(year_counts, f"{table_dir}/year_counts", epoch)
-
-
-def tag_file_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                    awards: DataFrame | None = None, batch_items: DataFrame | None = None,
-                    batches: DataFrame | None = None, files_per_trigger: int = 1, snapshot_every: int = 20) -> None:
-    """Apply arriving result files to the tag deltas; with ``awards``, also maintain the counts.
-
-    A repeated ``(application_id, cui)`` within one file fails the micro-batch and stops
-    the stream before anything of that batch is written. Every ``snapshot_every``
-    micro-batches the current tag table is written as a snapshot, so readers merge
-    the snapshot and the few deltas after it rather than every delta ever written.
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        fields = ", ".join(f"{c}: string" for c in VALUES)
+        self.tags = handle.getValueState("tags", f"arrived bigint, batch_id bigint, tags array<struct<{fields}>>")
+        self.year = handle.getValueState("year", "fy int")
+        self.done = handle.getValueState("done", "done boolean")
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
+        if key[0] is None:
+            self.done.update((True,))
+        else:
+            self.year.update((initialState["fy"],))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        award, batch = key
+        if award is None:
+            if not self.done.exists():
+                self.done.update((True,))
+                yield Row(application_id=None, fy=None, batch_id=batch, cui=None, term=None, n=1)
+            return
+        files = defaultdict(dict)
+        for r in rows:
+            tags = files[r["arrived"], r["source"]]
+            if r["cui"] in tags:
+                raise ValueError(f"repeated tag in one result file: {r['source']}|{award}|{r['cui']}")
+            tags[r["cui"]] = tuple(r[c] for c in VALUES)
+        last = max(files)
+        old = self.tags.get() if self.tags.exists() else None
+        if old and (old[0], old[1]) > last:
+            return
+        self.tags.update((*last, list(files[last].values())))
+        fy = self.year.get()[0] if self.year.exists() else None
+        for n, tags in ((-1, old[2] if old else []), (1, files[last].values())):
+            for cui, term, *_ in tags:
+                yield Row(application_id=award, fy=fy, batch_id=None, cui=cui, term=term, n=n)
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_rows(lines: DataFrame) -> DataFrame:
+    """Tags of ``lines`` under their award, and one row per file under its batch."""
+    arrived = F.coalesce(F.unix_micros("fetched_at"), F.lit(-(1 << 63))).alias("arrived")
+    # The parser hands the file's id on as it is, so it can carry the arrival along.
+    parsed = parse_tag_lines(lines.where("line IS NOT NULL").select(
+        F.struct(arrived, "batch_id").alias("batch_id"), "line_no", "line"))
+    tags = parsed.select("application_id", F.lit(None).cast("bigint").alias("batch_id"),
+                         F.col("batch_id.arrived").alias("arrived"), F.col("batch_id.batch_id").alias("source"), *VALUES)
+    files = lines.where("line IS NULL OR line_no = 1").select(
+        F.lit(None).cast("bigint").alias("application_id"), "batch_id", arrived, F.col("batch_id").alias("source"),
+        *[F.lit(None).cast("string").alias(c) for c in VALUES])
+    return tags.unionByName(files)
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state where single keys can be read and written."""
+    before = spark.conf.get(PROVIDER, None)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+
+
+def _add_up(old: DataFrame | None, new: DataFrame, keys: list[str], count: str) -> DataFrame:
+    rows = new if old is None else old.select(*keys, count).unionByName(new.select(*keys, count))
+    return rows.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count)).where(F.col(count) != 0)
+
+
+def tag_file_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, awards: DataFrame | None = None,
+                    batch_items: DataFrame | None = None, batches: DataFrame | None = None,
+                    files_per_trigger: int = 1) -> None:
+    """Apply arriving result files to the tag state; with ``awards``, also maintain the counts.
+
+    Award years and the registry's done batches enter the state when the stream first
+    starts. A repeated ``(application_id, cui)`` within one file stops the stream and leaves
+    the state as it was. After a stop, the stream resumes from ``checkpoint``.
     """
     schema = spark.read.parquet(source_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    known = per_batch = None
+    if awards is not None:
+        done = batches.where("done").select(F.col("id").alias("batch_id"))
+        none = F.lit(None)
+        known = (awards.select("application_id", none.cast("bigint").alias("batch_id"), "fy")
+                 .unionByName(done.select(none.cast("bigint").alias("application_id"), "batch_id", none.cast("int").alias("fy")))
+                 .groupBy("application_id", "batch_id"))
+        # Batches times years: small beside the awards, which no micro-batch reads again.
+        per_batch = (batch_items.join(awards.select("application_id", "fy"), "application_id")
+                     .groupBy("batch_id", "fy").agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True))
+        if read_version(spark, f"{table_dir}/year_counts") is None:
+            start = count_year(batch_items.join(done, "batch_id", "left_semi").join(awards, "application_id"))
+            write_delta(start, f"{table_dir}/year_counts", -1)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        _apply_files(spark, batch, epoch, table_dir, awards, batch_items, batches, snapshot_every)
-
-    run_to_end(stream.writeStream.foreachBatch(apply), checkpoint)
+        changes = batch.checkpoint(eager=True)
+        finished = changes.where("application_id IS NULL").select("batch_id")
+        if per_batch is not None:
+            new = changes.where("cui <> ''").groupBy("fy", "cui", "term").agg(F.sum("n").alias("n"))
+            terms = _add_up(read_version(spark, f"{table_dir}/term_counts", epoch), new, ["fy", "cui", "term"], "n")
+            years = per_batch.join(finished, "batch_id").select(
+                F.when(F.col("fy").isNull(), F.raise_error(F.lit("processed awards without fiscal year")))
+                .otherwise(F.col("fy")).alias("fy"), "count")
+            write_delta(terms, f"{table_dir}/term_counts", epoch)
+            write_delta(_add_up(read_version(spark, f"{table_dir}/year_counts", epoch), years, ["fy"], "count"),
+                        f"{table_dir}/year_counts", epoch)
+        write_delta(finished, f"{table_dir}/done", epoch)
+
+    with keyed_state(spark):
+        changed = keyed_rows(lines).groupBy("application_id", "batch_id").transformWithState(
+            TagReplacement(), CHANGES, "Update", "none", initialState=known)
+        run_to_end(changed.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+
+
+def current_tags(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The tag table as of the last micro-batch, read from the stream's state."""
+    state = spark.read.format("statestore").option("stateVarName", "tags").load(checkpoint)
+    return state.select("key.application_id", F.explode("value.tags").alias("tag")).select("application_id", "tag.*")
 
 
 def current_batches(spark: SparkSession, batches: DataFrame, table_dir: str) -> DataFrame:
     """The registry with every batch whose file arrived marked done."""
-    done = done_batch_ids(spark, table_dir).select(F.col("batch_id").alias("id"), F.lit(True).alias("_arrived"))
+    done = read_deltas(spark, f"{table_dir}/done", "batch_id bigint").select(
+        F.col("batch_id").alias("id"), F.lit(True).alias("_arrived")).distinct()
     return batches.join(done, "id", "left").select(
         "id", "submitted", F.when(F.col("_arrived").isNotNull(), F.lit(True)).otherwise(F.col("done")).alias("done"),
         "path")

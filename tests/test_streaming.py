@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from grantlens.plans import loading
 from grantlens.streaming import awards as award_stream
 from grantlens.streaming import counts as count_stream
@@ -57,26 +59,48 @@ def test_term_counts_never_double_count(spark):
     assert got == {"C1": 2, "C2": 1}
 
 
-def test_tag_stream_keeps_the_latest_arrival(spark):
+def _result_file(spark, folder, batch, day, lines):
+    """A made-up result file, fetched on ``day``; one without lines has a single row."""
+    at = dt.datetime(2019, 1, day)
+    rows = [(batch, at, i, line) for i, line in enumerate(lines, 1)] or [(batch, at, None, None)]
+    schema = "batch_id bigint, fetched_at timestamp, line_no bigint, line string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_tag_state_follows_arrivals_through_a_stop(spark):
     run = tempfile.mkdtemp(prefix="grantlens-stream-")
     src = f"{run}/landing"
-    t0 = dt.datetime(2019, 1, 1)
-    schema = "batch_id bigint, fetched_at timestamp, line_no bigint, line string"
-    # Batch 7 arrives before batch 3, so batch 3's rows win for award 1; batch 9 has no lines.
-    spark.createDataFrame([(7, t0, 1, "1|A|C1|1||||"), (7, t0, 2, "2|B|C2|1||||")], schema).write.parquet(src)
-    tag_stream.tag_file_stream(spark, src, f"{run}/state", f"{run}/ckpt", snapshot_every=1)
-    spark.createDataFrame([(3, t0 + dt.timedelta(days=1), 1, "1|C|C3|1||||"),
-                           (9, t0 + dt.timedelta(days=2), None, None)], schema).write.mode("append").parquet(src)
-    spark.createDataFrame([(4, t0 + dt.timedelta(days=3), 1, "2|D|C4|1||||")], schema).write.mode("append").parquet(src)
-    tag_stream.tag_file_stream(spark, src, f"{run}/state", f"{run}/ckpt", snapshot_every=2)
-    got = sorted((r["application_id"], r["cui"]) for r in tag_stream.current_tags(spark, f"{run}/state").collect())
-    assert got == [(1, "C3"), (2, "C4")]
-    batches = spark.createDataFrame([(3, True, False, "p"), (7, True, False, "p"), (9, True, None, "p"),
+    awards = spark.createDataFrame([(1, 2010), (2, 2010), (3, 2011), (4, 2011)], "application_id bigint, fy int")
+    items = spark.createDataFrame([(1, 7), (2, 7), (3, 3), (4, 5)], "application_id bigint, batch_id bigint")
+    batches = spark.createDataFrame([(3, True, False, "p"), (5, True, True, "p"), (7, True, None, "p"), (9, True, None, "p"),
                                      (10, False, False, None)], "id bigint, submitted boolean, done boolean, path string")
+
+    def load():
+        tag_stream.tag_file_stream(spark, src, f"{run}/state", f"{run}/ckpt", awards, items, batches)
+        tags = sorted((r["application_id"], r["cui"], r["path"]) for r in tag_stream.current_tags(spark, f"{run}/ckpt").collect())
+        shares = {(r["fy"], r["cui"]): (r["term"], r["count"], r["prop"])
+                  for r in tag_stream.current_count_term_year(spark, f"{run}/state").collect()}
+        return tags, shares
+
+    _result_file(spark, src, 7, 2, ["1|A|C1|1||||x", "1|B|C2|1||||", "2|a|C1|1||||", "99|A|C1|1||||", "short", "2|no id||1||||"])
+    tags, shares = load()
+    assert tags == [(1, "C1", "x"), (1, "C2", ""), (2, "", ""), (2, "C1", ""), (99, "C1", "")]
+    assert shares == {(2010, "C1"): ("a", 2, 1.0), (2010, "C2"): ("B", 1, 0.5)}
+
+    # Replaces award 2's tags; an older file arrives too late for award 1; one has no lines.
+    _result_file(spark, src, 3, 3, ["2|B|C2|1||||", "3|A|C1|1||||"])
+    _result_file(spark, src, 9, 1, ["1|Z|C9|1||||"])
+    _result_file(spark, src, 5, 4, [])
+    tags, shares = load()
+    assert tags == [(1, "C1", "x"), (1, "C2", ""), (2, "C2", ""), (3, "C1", ""), (99, "C1", "")]
+    assert shares == {(2010, "C1"): ("A", 1, 0.5), (2010, "C2"): ("B", 2, 1.0), (2011, "C1"): ("A", 1, 0.5)}
     done = {r["id"]: r["done"] for r in tag_stream.current_batches(spark, batches, f"{run}/state").collect()}
-    assert done == {3: True, 7: True, 9: True, 10: False}
-    from grantlens.streaming.deltas import latest_version
-    assert latest_version(spark, f"{run}/state/tags_snapshot") is not None
+    assert done == {3: True, 5: True, 7: True, 9: True, 10: False}
+
+    _result_file(spark, src, 10, 5, ["4|A|C1|1||||", "4|B|C1|1||||"])
+    with pytest.raises(Exception, match="repeated tag in one result file"):
+        load()
+    assert sorted(r["application_id"] for r in tag_stream.current_tags(spark, f"{run}/ckpt").collect()) == [1, 1, 2, 3, 99]
 
 
 def test_a_retried_epoch_is_read_once(spark):
