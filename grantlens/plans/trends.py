@@ -70,6 +70,22 @@ def dispersion(term_years: DataFrame) -> DataFrame:
     return stats.select("cui", "term", "stddev", "avg", (F.col("stddev") / F.col("avg")).alias("disp"))
 
 
+def state_shares(tags: DataFrame, awards: DataFrame, batch_items: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``count_year`` and ``count_term_year`` of a state in which only the registry says what is done."""
+    no_files = batches.where("false").select(F.col("id").alias("batch_id"))
+    years = count_year(processed_awards(awards, batch_items, batches, no_files))
+    return years, count_term_year(tags, awards, years)
+
+
+def changed_shares(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of two ``count_term_year`` tables whose count or share differ, or that only one has."""
+    sides = [df.select("fy", "cui", *[F.col(c).alias(f"{side}_{c}") for c in ("term", "count", "prop")])
+             for side, df in (("old", old), ("new", new))]
+    same = F.col("old_count").eqNullSafe(F.col("new_count")) & F.col("old_prop").eqNullSafe(F.col("new_prop"))
+    return sides[0].join(sides[1], ["fy", "cui"], "full").where(~same).select(
+        "fy", "cui", F.coalesce("new_term", "old_term").alias("term"), "old_count", "new_count", "old_prop", "new_prop")
+
+
 # Reference SQL (DuckDB, over the raw tables as views).
 _CTES = f"WITH award AS ({AWARD_TABLE_SQL}), tags AS ({TAG_TABLE_SQL})\n"
 _PROCESSED = """

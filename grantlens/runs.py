@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -18,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.functions.parsing import strip_unicode
+from grantlens.operators.buckets import BucketedTable
 from grantlens.operators.checks import require_empty
 from grantlens.operators.latest import upsert
+from grantlens.operators.paging import page_json
 from grantlens.plans import (analytics, batching, catalog, funding, graph, loading, models, quality, search, tags, text_match,
                              trends)
+from grantlens.plans.rounds import TaggingLoop, TaggingState
 from grantlens.sources import catalog as catalog_source
 from grantlens.sources.archives import scan_archives
 from grantlens.session import warehouse_dir
@@ -78,6 +82,21 @@ class Derived:
     def disp(self) -> DataFrame:
         return trends.dispersion(self.term_years)
 
+    def fresh_awards(self) -> DataFrame:
+        """Award rows of the downloaded archives, typed; the last row of each award."""
+        archives = self.raw.export_archives.filter(F.contains("path", F.lit("/awards/")))
+        return loading.load_awards(scan_archives(archives, loading.EXPORT_FIELDS))
+
+    def fresh_abstracts(self) -> DataFrame:
+        """Abstracts of the downloaded archives; the last row of each award."""
+        archives = self.raw.export_archives.filter(F.contains("path", F.lit("/abstracts/")))
+        return loading.load_abstracts(scan_archives(archives, ["abstract_text"]))
+
+    def raw_state(self) -> TaggingState:
+        """The tagging state that the input tables describe, with no tags loaded."""
+        folder = self.data_dir.rstrip("/")
+        return TaggingState(f"{folder}/batches.parquet", f"{folder}/batch_items.parquet")
+
     def shared_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """``(award years, concept tags, year totals)`` checkpointed once for jobs that write
         several tables, so the tag parse and the award upsert are not recomputed per table."""
@@ -147,16 +166,17 @@ def award_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply downloaded archives to the award table; says what happened to each award they name.
 
-    Writes the new ``award`` table. Its rows are typed, and so checked, before anything is
-    written; a rerun writes the same rows.
+    New rows win whatever their archive is called. They are typed, and so checked, before
+    anything is written. The table (``award_by_key``) is split by key: the new rows rewrite
+    only the parts that hold their awards. A rerun leaves the same rows.
     """
     d = Derived(spark, data_dir)
-    archives = d.raw.export_archives.filter(F.contains("path", F.lit("/awards/")))
-    fresh = scan_archives(archives, loading.EXPORT_FIELDS).checkpoint(eager=True)
-    rows = d.raw.award_rows.select(*fresh.columns).unionByName(fresh)
-    new = d.write(loading.load_awards(rows), "award")
-    named = new.join(fresh.select("application_id").distinct(), "application_id", "left_semi")
-    return loading.award_changes(d.awards, named)
+    fresh = d.fresh_awards().checkpoint(eager=True)
+    table = BucketedTable(spark, d.table_path("award_by_key"), "application_id")
+    table.replace(d.awards, f"{d.run_id}-0")
+    changes = loading.award_changes(table.read(), fresh).checkpoint(eager=True)
+    table.upsert(fresh, f"{d.run_id}-1")
+    return changes
 
 
 # Tags ---------------------------------------------------------------------------------
@@ -261,25 +281,35 @@ def build_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Searches -----------------------------------------------------------------------------
 
+def _with_json(d: Derived, page: DataFrame, name: str) -> DataFrame:
+    """``page``, whose JSON form is written as the table ``name``."""
+    page = page.checkpoint(eager=True)
+    d.write(page_json(page), name)
+    return page
+
+
 def query_awards(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Award search page (defaults: activity R01, application type 1, page 1 of 20)."""
     d = Derived(spark, data_dir)
-    return search.query_awards(d.awards, d.tags, **params)
+    return _with_json(d, search.query_awards(d.awards, d.tags, **params), "award_page")
 
 
 def query_terms(spark: SparkSession, data_dir: str, term: str = "", **params) -> DataFrame:
     """Concept totals by words of their label (blank text keeps every concept)."""
-    return search.query_terms(Derived(spark, data_dir).term_counts, term, **params)
+    d = Derived(spark, data_dir)
+    return _with_json(d, search.query_terms(d.term_counts, term, **params), "term_page")
 
 
 def query_term_years(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """The yearly count and share series of chosen labels and years (no filter by default)."""
-    return search.query_term_years(Derived(spark, data_dir).term_years, **params)
+    d = Derived(spark, data_dir)
+    return _with_json(d, search.query_term_years(d.term_years, **params), "term_year_page")
 
 
 def query_dispersion(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Concepts by label, or ranked by the volatility of their yearly share."""
-    return search.query_dispersion(Derived(spark, data_dir).disp, **params)
+    d = Derived(spark, data_dir)
+    return _with_json(d, search.query_dispersion(d.disp, **params), "dispersion_page")
 
 
 def award_term_search(spark: SparkSession, data_dir: str, term: tuple[str, ...] = ("Humans", "Research Subjects")
@@ -349,28 +379,70 @@ def select_batches_to_submit(spark: SparkSession, data_dir: str, limit: int = ba
     return batching.select_batches_to_submit(Derived(spark, data_dir).raw.batches, limit)
 
 
-def tagging_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagging_round(spark: SparkSession, data_dir: str, start: TaggingState | None = None,
+                  size: int = batching.DEFAULT_BATCH_SIZE) -> DataFrame:
     """One round of the tagging loop: assign, submit and load, each from the state before it.
 
-    Writes the input files of new batches and the registry, items and tags that the next
-    round starts from. ``/jobs/<id>`` stands for the job path that a tagger would answer.
+    The first round starts from the input tables, a later one from ``start``: see
+    :func:`last_tagging_state`. Writes the input files of new batches and the state reached.
     """
     d = Derived(spark, data_dir)
-    assignment = d.write(batching.assign_batches(d.eligible, d.raw.batches), "batch_assignment")
-    batching.write_batch_files(batching.export_lines(assignment, d.abstracts), d.version_path("batch_files"))
-    registry = d.raw.batches.select("id", "submitted", "done", "path").unionByName(batching.new_batches(assignment))
-    items = d.write(d.raw.batch_items.select("application_id", "batch_id").unionByName(assignment), "batch_item")
-    picked = batching.select_batches_to_submit(registry).select(
-        "id", F.concat(F.lit("/jobs/"), F.col("id").cast("string")).alias("path"))
-    registry = batching.record_submissions(registry, picked).checkpoint(eager=True)
-    start = d.latest("award_term")
-    start = spark.createDataFrame([], d.tags.schema) if start is None else start
-    new_tags, registry = tags.load_pending_results(start, d.raw.tag_lines, d.raw.result_files, registry)
-    d.write(new_tags, "award_term")
-    registry = d.write(registry, "batch")
-    sizes = items.groupBy(F.col("batch_id").alias("id")).agg(F.count(F.lit(1)).alias("items"))
-    return registry.join(sizes, "id", "left").select("id", "submitted", "done", "path",
-                                                     F.coalesce("items", F.lit(0)).cast("bigint").alias("items"))
+    loop = TaggingLoop(spark, d.awards, d.abstracts)
+    return loop.overview(loop.round(start or d.raw_state(), d.version_path("tagging_round"), d.raw.tag_lines,
+                                    d.raw.result_files, size))
+
+
+def last_tagging_state(spark: SparkSession, data_dir: str) -> TaggingState | None:
+    """The state that the newest complete tagging round left, or None before the first."""
+    return TaggingState.newest(spark, f"{Derived(spark, data_dir).table_path('tagging_round')}/*/state")
+
+
+def clear_tagging_queue(spark: SparkSession, data_dir: str, size: int = batching.DEFAULT_BATCH_SIZE,
+                        queue: str | None = None) -> DataFrame:
+    """Run tagging rounds, each from the state the last one saved, until no batch is left to submit.
+
+    Says of every batch in which round it was submitted. Each round is saved under the name
+    ``queue``; called again with it after a stop, the job goes on from the last saved round.
+    """
+    d = Derived(spark, data_dir)
+    loop = TaggingLoop(spark, d.awards.checkpoint(eager=True), d.abstracts.checkpoint(eager=True))
+    folder = f"{d.table_path('tagging_queue')}/queue={queue or d.run_id}"
+    rounds = []
+    while not rounds or rounds[-1].submitted:
+        at = f"{folder}/round={len(rounds) + 1}"
+        # A stopped round may have left files in its folder, so each try has one of its own.
+        rounds.append(TaggingState.newest(spark, f"{at}/*/state") or loop.round(
+            rounds[-1] if rounds else d.raw_state(), f"{at}/try={d.run_id}", d.raw.tag_lines, d.raw.result_files, size))
+    submitted = [(i, n) for n, state in enumerate(rounds, 1) for i in state.submitted]
+    return loop.overview(rounds[-1]).join(spark.createDataFrame(submitted, "id bigint, round int"), "id", "left")
+
+
+def update_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in new archives, run a tagging round, rebuild the trend tables; returns the yearly shares that changed.
+
+    Everything new is checked before anything is written. Writes the award and abstract
+    tables, the state of the tagging loop and the four trend tables. The state before has the
+    tags of batches that the registry calls done.
+    """
+    d = Derived(spark, data_dir)
+    fresh, fresh_texts = d.fresh_awards().checkpoint(eager=True), d.fresh_abstracts().checkpoint(eager=True)
+    old_awards = d.awards.checkpoint(eager=True)
+    done = d.raw.batches.where("done").select(F.col("id").alias("batch_id"))
+    old_tags = tags.load_term_files(d.raw.tag_lines, d.result_files.join(done, "batch_id", "left_semi")).checkpoint(eager=True)
+    before = trends.state_shares(old_tags, old_awards, d.raw.batch_items, d.raw.batches)[1].checkpoint(eager=True)
+
+    awards = d.write(upsert(old_awards, fresh, ["application_id"]), "award")
+    abstracts = d.write(upsert(d.abstracts, fresh_texts, ["application_id"]), "abstract")
+    loop = TaggingLoop(spark, awards, abstracts)
+    d.write(old_tags, "award_term")
+    start = replace(d.raw_state(), tags=d.version_path("award_term"))
+    state = loop.round(start, d.version_path("tagging_round"), d.raw.tag_lines, d.raw.result_files)
+    years, shares = trends.state_shares(loop.tags(state), awards, loop.items(state), loop.registry(state))
+    years = d.write(years, "count_year")
+    d.write(trends.count_term(loop.tags(state), years), "count_term")
+    term_years = d.write(shares, "count_term_year")
+    d.write(trends.dispersion(term_years), "dispersion")
+    return trends.changed_shares(before, term_years)
 
 
 def retag_revised_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,8 +453,7 @@ def retag_revised_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     they are, so the awards count as processed until new results are loaded.
     """
     d = Derived(spark, data_dir)
-    archives = d.raw.export_archives.filter(F.contains("path", F.lit("/abstracts/")))
-    fresh = loading.load_abstracts(scan_archives(archives, ["abstract_text"])).checkpoint(eager=True)
+    fresh = d.fresh_abstracts().checkpoint(eager=True)
     revised = batching.revised_lines(d.processed, d.abstracts, fresh).checkpoint(eager=True)
     d.write(upsert(d.abstracts, fresh, ["application_id"]), "abstract")
     assignment = d.write(batching.assign_batches(revised, d.raw.batches), "retag_assignment")
