@@ -18,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.tokens import CACHED_LENGTH, CACHED_WORDS, LOOSE_BLANK, SPLIT_PATTERN, byte_alphabet
+from grantlens.llm.tokens import CACHED_LENGTH, LOOSE_BLANK, SPLIT_PATTERN, byte_alphabet
+
+#: Words met lately whose ids a task remembers, beside as many from before.
+RECENT_WORDS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,6 +45,7 @@ class ByteBpe(dict):
     def __init__(self, path: str):
         from tokenizers import Regex, Tokenizer, models, pre_tokenizers
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         ranks = read_ranks(path)
         visible = {b: c for c, b in byte_alphabet().items()}
         shown = lambda token: "".join(map(visible.__getitem__, token))
@@ -63,9 +67,10 @@ class ByteBpe(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
+        ids = self.earlier.get(word) or self._ids(" " + word)
         if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= RECENT_WORDS:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = ids
         return ids
