@@ -75,8 +75,9 @@ def runs_of_pieces(files: DataFrame, needed: Column, most_words: int) -> DataFra
     split = F.filter(F.transform(F.split("text", PIECE_END), words_of), lambda words: F.size(words) > 0)
     # Behind a generator, so that the text is not split again for every piece.
     texts = texts.select("file", F.explode(F.array(split)).alias("split"))
-    ahead = F.transform("split", lambda _, i: F.slice("split", i + 1, most_words))
-    starts = texts.select("file", F.posexplode(ahead).alias("passage", "ahead"))
+    # One piece a row before its followers are listed: all lists of a long text wouldn't fit in memory.
+    pieces = texts.select("file", "split", F.posexplode("split").alias("passage", "piece"))
+    starts = pieces.select("file", "passage", F.slice("split", F.col("passage") + 1, most_words).alias("ahead"))
     starts = starts.where(F.arrays_overlap(F.flatten("ahead"), needed))
     runs = starts.select("file", "passage", "ahead", F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("pieces"))
     runs = runs.select("file", "passage", "pieces", F.flatten(F.slice("ahead", 1, F.col("pieces"))).alias("words"))
