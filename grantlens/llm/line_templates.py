@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.llm.key_filter import collected_bits, marked, may_hold
 from grantlens.llm.storage import checkpointed, stored
 
 VARIABLE = "<*>"
@@ -65,23 +66,24 @@ def line_leaves(docs: DataFrame, depth: int, passage_words: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(parsed, "doc long, line long, leaf long, passage long")
 
 
-def line_fields(docs: DataFrame, depth: int) -> DataFrame:
-    """``(doc, line, leaf, fields)`` for the ``lines`` listed with each text; ``fields`` hashes
-    each masked word with its position and leaf."""
+def line_fields(docs: DataFrame, depth: int, leaves: DataFrame) -> DataFrame:
+    """``(doc, line, leaf, fields)`` for the lines in one of ``leaves``; ``fields`` hashes each
+    masked word with its position and leaf."""
+    bits = collected_bits(leaves, "leaf")
+
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, lines in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                split = text.split("\n")
-                for line in lines:
-                    words = split[line].split()
-                    leaf = leaf_of(words, depth)
-                    rows.append((doc, line, leaf, [_hash(f"{leaf} {i} {w}") for i, w in enumerate(masked(words))]))
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for line, words in enumerate(map(str.split, text.split("\n"))):
+                    if words and may_hold(bits, leaf := leaf_of(words, depth)):
+                        rows.append((doc, line, leaf, [_hash(f"{leaf} {i} {w}") for i, w in enumerate(masked(words))]))
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([*map(_longs, columns[:3]), pa.array(columns[3], pa.list_(pa.int64()))],
                                              ["doc", "line", "leaf", "fields"])
 
-    return docs.select("doc", "text", "lines").mapInArrow(parsed, "doc long, line long, leaf long, fields array<long>")
+    found = docs.select("doc", "text").mapInArrow(parsed, "doc long, line long, leaf long, fields array<long>")
+    return found.join(leaves, "leaf", "left_semi")
 
 
 def _in_many_docs(rows: DataFrame, keys: list[str], min_docs: int) -> DataFrame:
@@ -115,14 +117,13 @@ def recurring_lines(docs: DataFrame, min_docs: int, depth: int, min_constant: fl
     Rows with the same ``doc`` have the same text; each is parsed, and all count once.
     """
     leaves = checkpointed(line_leaves(docs, depth, passage_words))
-    open_lines = leaves.join(_in_many_docs(leaves, ["leaf"], min_docs), "leaf", "left_semi")
-    listed = stored(open_lines.groupBy("doc").agg(F.collect_set("line").alias("lines")), "open-lines")
-    lines = stored(line_fields(docs.join(listed, "doc"), depth).withColumn("row", F.monotonically_increasing_id()),
-                   "line-fields")
+    lines = stored(line_fields(docs, depth, _in_many_docs(leaves, ["leaf"], min_docs))
+                   .withColumn("row", F.monotonically_increasing_id()), "line-fields")
     fields = lines.select("row", "doc", "line", "leaf", F.size("fields").alias("words"), F.explode("fields").alias("field"))
     commonest = Window.partitionBy("row").orderBy(F.desc("docs"))
+    recurring = _in_many_docs(fields, ["field"], min_docs)
     templates = checkpointed(
-        fields.join(_in_many_docs(fields, ["field"], min_docs), "field")
+        marked(fields, "field", recurring, "open").where("open").join(recurring, "field")
         .select("doc", "line", "leaf", "words", "docs", F.lead("docs", 1, 0).over(commonest).alias("next"),
                 F.bit_xor("field").over(commonest).alias("template"), F.count("*").over(commonest).alias("constant"))
         .where((F.col("next") < F.col("docs") * CONSTANT_SHARE) & (F.col("constant") >= F.col("words") * min_constant))
@@ -154,9 +155,13 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, mi
     found = recurring_lines(rows.where("text IS NOT NULL"), min_docs, depth, min_constant, passage_words)
     # A table of its own, so that the join can split the rows of a text with very many copies.
     dropped = stored(found.groupBy("doc").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
+    # Texts that lose nothing aren't shuffled. The lists grow with the documents, so they are never broadcast.
+    rows = marked(rows, "doc", dropped, "open")
+    rows = (rows.where("open").join(dropped.hint("merge"), "doc", "left")
+            .unionByName(rows.where("NOT open").withColumn("dropped", F.lit(None).cast("array<long>"))))
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped", i.cast("long"))), "\n")
-    return rows.join(dropped, "doc", "left").select(
+    return rows.select(
         F.col("id").alias(id_col), F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
