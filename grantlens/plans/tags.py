@@ -32,12 +32,6 @@ def registered_files(result_files: DataFrame, batches: DataFrame) -> DataFrame:
     return checked.withColumn("batch_id", batch_id).drop("_known")
 
 
-def duplicate_tags(parsed: DataFrame) -> DataFrame:
-    """``(batch_id, application_id, cui)`` found in more than one valid row of one file."""
-    return (parsed.groupBy("batch_id", "application_id", "cui").agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1))
-
-
 def unknown_result_batches(result_files: DataFrame, batches: DataFrame) -> DataFrame:
     """Result files whose batch is not in the registry."""
     return result_files.select("batch_id").join(

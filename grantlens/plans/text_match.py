@@ -134,7 +134,8 @@ def near_duplicate_links(abstracts: DataFrame, threshold: float = 0.8) -> DataFr
     """``(id_a, id_b, similarity)``: near-duplicate abstracts without listing all pairs of copies.
 
     The smallest award of each text stands for it: it is linked to every other award with
-    that text (similarity 1) and to the smallest award of every similar text.
+    that text (similarity 1) and to the smallest award of every similar text. Candidates
+    share one of 20 MinHash bands: of pairs at a similarity of 0.8, about 1 in 2,800 is missed.
     """
     members, verified = matched_texts(abstracts, threshold)
     members = members.checkpoint(eager=True)

@@ -190,13 +190,12 @@ def parse_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_term_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all result files to the tag table and mark their batches done.
 
-    Checks run first; the tag table is written before the batch registry, so a rerun
-    after a stop ends in the same state.
+    Each line is parsed once. A repeated ``(application_id, cui)`` in one file stops the
+    write, which then leaves no table. Tags are written before the batch registry, so a
+    rerun after a stop ends in the same state.
     """
     d = Derived(spark, data_dir)
     require_empty(tags.unknown_result_batches(d.raw.result_files, d.raw.batches), "result files of unknown batches")
-    require_empty(tags.duplicate_tags(tags.file_rows(d.raw.tag_lines, d.raw.result_files)),
-                  "repeated (application_id, cui) in one result file")
     written = d.write(d.tags, "award_term")
     d.write(tags.mark_done(d.raw.batches, d.raw.result_files), "batch")
     return written
@@ -405,7 +404,8 @@ def clear_tagging_queue(spark: SparkSession, data_dir: str, size: int = batching
     ``queue``; called again with it after a stop, the job goes on from the last saved round.
     """
     d = Derived(spark, data_dir)
-    loop = TaggingLoop(spark, d.awards.checkpoint(eager=True), d.abstracts.checkpoint(eager=True))
+    awards = d.awards.select("application_id", "fy", "activity", "application_type").checkpoint(eager=True)
+    loop = TaggingLoop(spark, awards, d.abstracts)
     folder = f"{d.table_path('tagging_queue')}/queue={queue or d.run_id}"
     rounds = []
     while not rounds or rounds[-1].submitted:

@@ -34,6 +34,19 @@ def test_catalog_ignores_lookalike_attributes(spark):
     assert [r["file_name"] for r in found.collect()] == ["yes.zip"]
 
 
+@pytest.mark.parametrize("row", [
+    '<tr class="row_bg"><td>1<td><a href="f.zip">f</a><td>1/2/2020</tr>',
+    '<tr title="a > b" class=row_bg><td title="</td>">1</td><td><a title=">" href="f.zip">f</a></td><td>1/2/2020</td></tr>',
+    '<!-- <tr class="row_bg"><td><a href="old.zip">f</a></td><td>1/1/2019</td></tr> -->'
+    '<tr class="x row_bg"><td><a name="top"></a><a href="f.zip">f</a></td><td>&nbsp;1/2/<b>2020</b>\n</td></tr>'])
+def test_catalog_rows_in_loose_html(spark, row):
+    # Made-up listing pages: left-out end tags, marks inside attributes, a row inside a comment.
+    pages = spark.createDataFrame([("http://host/a/list", f"<table>{row}</table>"), ("http://host/none", None)],
+                                  "url string, html string")
+    assert [(r["download_url"], r["file_name"], str(r["last_updated"])) for r in extract_catalog_entries(pages).collect()] == [
+        ("http://host/a/f.zip", "f.zip", "2020-01-02")]
+
+
 def test_an_unterminated_quote_takes_the_last_pipe(spark):
     # Made-up tagger lines: seven fields, then eight.
     lines = [(1, 1, '1|t|C|s|t|m|"x|'), (1, 2, '1|t|C|s|t|m|"x|"|p')]
