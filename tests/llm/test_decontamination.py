@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -10,6 +11,7 @@ import pytest
 
 from grantlens.llm import decontamination
 from grantlens.llm.decontamination import FmIndex, find_test_passages, suffix_order
+from grantlens.llm.queries import contaminated_documents
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -86,3 +88,14 @@ def test_a_very_long_text_and_empty_tables(spark):
     assert [(s["first_word"], s["end_word"]) for s in row["spans"]] == [(0, 800_010)]
     assert find_test_passages(docs.limit(0), items).count() == 0
     assert find_test_passages(docs, items.limit(0)).first()["spans"] == []
+
+
+def test_figures_and_digests_per_document(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = [(1, f"Before, {passage.upper()}. After"), (2, "clean words only"), (3, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    items = [(10, passage), (9, passage[4:]), (7, "never seen")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted(map(tuple, contaminated_documents(spark, str(tmp_path)).collect())) == [
+        (1, 13, 11, 2, digest("10,9"), True), (2, 3, 0, 0, digest(""), False), (3, 0, 0, 0, digest(""), False)]
