@@ -58,7 +58,7 @@ class TagReplacement(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
         award, batch = key
         if award is None:
-            if not self.done.exists():
+            if not self.done.get():
                 self.done.update((True,))
                 yield Row(application_id=None, fy=None, batch_id=batch, cui=None, term=None, n=1)
             return
@@ -69,11 +69,11 @@ class TagReplacement(StatefulProcessor):
                 raise ValueError(f"repeated tag in one result file: {r['source']}|{award}|{r['cui']}")
             tags[r["cui"]] = tuple(r[c] for c in VALUES)
         last = max(files)
-        old = self.tags.get() if self.tags.exists() else None
+        old = self.tags.get()
         if old and (old[0], old[1]) > last:
             return
         self.tags.update((*last, list(files[last].values())))
-        fy = self.year.get()[0] if self.year.exists() else None
+        fy = (self.year.get() or (None,))[0]
         for n, tags in ((-1, old[2] if old else []), (1, files[last].values())):
             for cui, term, *_ in tags:
                 yield Row(application_id=award, fy=fy, batch_id=None, cui=cui, term=term, n=n)
