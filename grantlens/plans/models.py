@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.functions.text import clean_abstract, tokens, with_tokens
-from grantlens.plans.text_match import _ngrams, vocabulary_phrases
+from grantlens.plans.text_match import phrase_occurrences, vocabulary_phrases
 
 
 # Share forecast -----------------------------------------------------------------------
@@ -106,20 +106,16 @@ def abstract_topic_clusters(abstracts: DataFrame, k: int = 12, n_features: int =
 # Concept tagger -----------------------------------------------------------------------
 
 def phrase_dictionary(vocabulary: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(phrase, n_tokens)``: the vocabulary phrases plus the normalised labels of tags."""
+    """``phrase``: the vocabulary phrases plus the normalised labels of tags."""
     label_phrases = labels.select(F.array_join(tokens(F.col("term")), " ").alias("phrase")).filter(
         F.col("phrase") != "")
-    phrases = vocabulary_phrases(vocabulary).select("phrase").unionByName(label_phrases).distinct()
-    return phrases.withColumn("n_tokens", F.size(F.split("phrase", " ")))
+    return vocabulary_phrases(vocabulary).select("phrase").unionByName(label_phrases).distinct()
 
 
 def phrase_matches(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct ``(application_id, phrase)`` for dictionary phrases found in each cleaned text."""
-    # The distinct phrase lengths: a handful of small integers, fetched as plan literals.
-    lengths = sorted(r[0] for r in dictionary.select("n_tokens").distinct().collect())
     docs = with_tokens(texts, "abstract_text", "toks", "application_id", clean=True)
-    grams = docs.select("application_id", F.explode(_ngrams(F.col("toks"), lengths)).alias("phrase"))
-    return grams.join(dictionary.select("phrase"), "phrase", "left_semi").distinct()
+    return phrase_occurrences(docs, dictionary.select("phrase")).distinct()
 
 
 def fit_concept_tagger(matches: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -147,7 +143,7 @@ def predict_concepts(texts: DataFrame, model: DataFrame, priors: DataFrame, max_
     (mean labels) / ``prior_floor`` concepts qualify; they are fetched as literals and
     attached with ``explode``.
     """
-    phrases = model.select("phrase").distinct().withColumn("n_tokens", F.size(F.split("phrase", " ")))
+    phrases = model.select("phrase").distinct()
     return predict_from_matches(texts.select("application_id"), phrase_matches(texts, phrases), model, priors,
                                 max_per_award, min_score, prior_floor)
 

@@ -1,7 +1,7 @@
 """Text matching over abstracts: vocabulary tagging and near-duplicate detection.
 
-Both stay in the JVM: tokens come from ``regexp_extract_all``, n-grams and shingles
-from higher-order array functions, and matching from equi-joins.
+Both stay in the JVM: tokens come from ``regexp_extract_all``, shingles from higher-order
+array functions, and matching from equi-joins.
 """
 
 from __future__ import annotations
@@ -20,25 +20,36 @@ BANDS = 20
 ROWS = 5
 
 
-def _gram_at(toks: Column, n: int):
-    return lambda i: F.array_join(F.slice(toks, i, F.lit(n)), " ")
+def phrase_occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``application_id`` and the columns of ``phrases``, once for each place where the phrase stands.
 
-
-def _ngrams(toks: Column, lengths: list[int]) -> Column:
-    """All contiguous n-grams (tokens joined by one space) for each length in ``lengths``."""
-    empty = F.array().cast("array<string>")
-    per_length = [F.when(F.size(toks) >= n, F.transform(
-        F.sequence(F.lit(1), F.size(toks) - F.lit(n - 1)),
-        _gram_at(toks, n))).otherwise(empty) for n in lengths]
-    return F.flatten(F.array(*per_length)) if per_length else empty
+    ``docs`` has ``(application_id, toks)``; ``phrases`` a column ``phrase`` of tokens joined by
+    one space. A phrase is looked up by its word that is rarest in the texts, and then compared
+    with the words around that place. So a text gives one row per token, however many lengths
+    the phrases have.
+    """
+    listed = phrases.select("phrase").distinct().withColumn("words", F.split("phrase", " "))
+    # A single small integer, fetched as a plan literal.
+    longest = listed.agg(F.coalesce(F.max(F.size("words")), F.lit(1))).scalar()
+    places = listed.select("phrase", F.posexplode("words").alias("before", "anchor"))
+    counts = docs.select(F.explode("toks").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    # A word that no text has is the rarest, so that its phrases are never looked at.
+    rarest = places.join(counts, "anchor", "left").groupBy("phrase").agg(
+        F.min_by(F.struct("anchor", "before"), F.struct(F.coalesce("n", F.lit(0)), "before")).alias("a")).select("phrase", "a.*")
+    margin = F.array_repeat(F.lit(""), longest - 1)
+    padded = docs.select("application_id", "toks", F.explode(F.array(F.concat(margin, "toks", margin))).alias("padded"))
+    around = padded.select("application_id", "padded", F.posexplode("toks").alias("at", "anchor")).select(
+        "application_id", "anchor", F.slice("padded", F.col("at") + 1, F.lit(2 * longest - 1)).alias("around"))
+    there = F.array_join(F.slice("around", F.lit(longest) - F.col("before"), F.size(F.split("phrase", " "))), " ")
+    found = around.join(rarest.join(phrases, "phrase"), "anchor").filter(there == F.col("phrase"))
+    return found.select("application_id", *phrases.columns)
 
 
 def vocabulary_phrases(vocabulary: DataFrame) -> DataFrame:
-    """``(phrase, n_tokens, cui, term)``: one row per distinct (normalised phrase, cui)."""
+    """``(phrase, cui, term)``: one row per distinct (normalised phrase, cui)."""
     norm = vocabulary.filter(F.col("cui").isNotNull()).select(tokens(F.col("phrase")).alias("toks"), "cui", "term")
     norm = norm.filter(F.size("toks") > 0)
-    return norm.groupBy(F.array_join("toks", " ").alias("phrase"), F.size("toks").alias("n_tokens"), "cui").agg(
-        F.max("term").alias("term"))
+    return norm.groupBy(F.array_join("toks", " ").alias("phrase"), "cui").agg(F.max("term").alias("term"))
 
 
 def tag_abstracts_with_vocabulary(abstracts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -48,14 +59,9 @@ def tag_abstracts_with_vocabulary(abstracts: DataFrame, vocabulary: DataFrame) -
     phrase's tokens (overlaps included) is a match; score is the match count of all the
     concept's phrases.
     """
-    phrases = vocabulary_phrases(vocabulary)
-    # The distinct phrase lengths: a handful of small integers, fetched as plan literals.
-    lengths = sorted(r[0] for r in phrases.select("n_tokens").distinct().collect())
     docs = with_tokens(abstracts.filter(F.col("abstract_text").isNotNull()), "abstract_text", "toks",
                        "application_id", clean=True)
-    grams = docs.select("application_id", F.explode(_ngrams(F.col("toks"), lengths)).alias("phrase"))
-    matched = grams.join(phrases.select("phrase", "cui", "term"), "phrase")
-    per = matched.groupBy("application_id", "cui").agg(F.count(F.lit(1)).alias("_n"), F.max("term").alias("term"))
+    per = phrase_occurrences(docs, vocabulary_phrases(vocabulary)).groupBy("application_id", "cui").agg(F.count(F.lit(1)).alias("_n"), F.max("term").alias("term"))
     empty = F.lit("")
     return per.select("application_id", "cui", "term", F.col("_n").cast("string").alias("score"),
                       empty.alias("type"), empty.alias("misc"), empty.alias("location"), empty.alias("path"))

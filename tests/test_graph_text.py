@@ -94,6 +94,20 @@ def test_vocabulary_tagging(spark):
                    (3, "C2"): ("Mice", "3"), (3, "C3"): ("Murine", "3"), (5, "C4"): ("Echo", "2")}
 
 
+def test_phrases_of_any_length_are_found_wherever_they_stand(spark):
+    # Few different words, so that phrases overlap, repeat a word and stand at both ends of a text.
+    rnd = random.Random(8)
+    texts = {i: [rnd.choice("aaabbcd") for _ in range(rnd.randint(0, 30))] for i in range(60)}
+    phrases = {tuple(rnd.choice("abcde") for _ in range(n)) for n in (1, 2, 3, 5) for _ in range(12)}
+    want = Counter((i, " ".join(p)) for i, t in texts.items() for p in phrases for at in range(len(t))
+                   if tuple(t[at:at + len(p)]) == p)
+    docs = spark.createDataFrame(list(texts.items()), "application_id long, toks array<string>")
+    listed = spark.createDataFrame([(" ".join(p),) for p in phrases], "phrase string")
+    got = Counter(map(tuple, text_match.phrase_occurrences(docs, listed).collect()))
+    assert got == want and any(" " in p for _, p in want)
+    assert text_match.phrase_occurrences(docs, listed.limit(0)).count() == 0
+
+
 def test_near_duplicates_against_exact_jaccard(spark):
     rnd = random.Random(5)
     words = [f"w{i}" for i in range(300)]
