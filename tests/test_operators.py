@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from grantlens.operators.paging import paginate, sort_columns
+from grantlens.operators.paging import _stretch_around, paginate, sort_columns
 from grantlens.operators.ranking import consecutive_rank
 from grantlens.plans.catalog import refresh_archives
 from grantlens.sources.catalog import archive_listing, extract_catalog_entries
@@ -30,6 +30,27 @@ def test_pages_are_disjoint_and_cover_the_result(spark):
     assert sorted(seen) == list(range(95)) and len(seen) == 95
 
 
+@pytest.mark.parametrize("sort", ["v", "-w"])
+def test_deep_pages_equal_slices_of_the_sorted_table(spark, sort):
+    # Half of the rows have one value of v, and some have none.
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 7 != 0, F.col("id") % 2 * (F.col("id") % 90)).alias("v"),
+        F.when(F.col("id") % 5 != 0, F.concat(F.lit("w"), F.col("id") % 1000)).alias("w"),
+        F.when(F.col("id") != 1234, F.col("id") * 7919 % 4001).alias("k")).repartition(6)
+    order = sort_columns(sort, ["v", "w", "k"], ["k"])
+    rows = [tuple(r) for r in df.orderBy(*[o.column for o in order]).collect()]
+    for page in (21, 40):
+        got = [tuple(r) for r in paginate(df, order, page=page, per_page=100, deep=150).collect()]
+        assert got == [(i + 1, *rows[i]) for i in range((page - 1) * 100, min(page * 100, 4000))]
+    assert paginate(df, order, page=41, per_page=100, deep=150).count() == 0
+
+
+def test_a_deep_page_sorts_a_small_stretch(spark):
+    df = spark.range(0, 200_000).select((F.col("id") * 7919 % 200_003).alias("k"))
+    near, ahead = _stretch_around(df, sort_columns(None, ["k"], ["k"]), 120_000, 20, 2_000)
+    assert ahead < near.count() <= 2_000
+
+
 def test_null_order_in_sorts(spark):
     df = spark.createDataFrame([(1, 2.0), (2, None), (3, 1.0)], "k int, v double")
     asc = [r["k"] for r in paginate(df, sort_columns("v", ["k", "v"], ["k"])).collect()]
