@@ -52,5 +52,7 @@ def test_archive_rows_and_positions(spark, archive_dir):
     assert got[("prj_fy2010.zip", "a.csv", 1)]["project_title"] == 'Café, "quoted" title'
     assert got[("prj_fy2010.zip", "a.csv", 2)]["project_title"] == "two\r\nlines"
     assert got[("prj_fy2010.zip", "a.csv", 1)]["activity"] == ""
+    assert rows.rdd.getNumPartitions() == 3
+    assert {r["archive"] for r in read_archives(spark, archive_dir, ["FY"], "prj_u*", "fy").collect()} == {"prj_upd_w01.zip"}
     awards = {r["application_id"]: r["fy"] for r in loading.load_awards(rows).collect()}
     assert awards == {1: 2012, 2: 2010, 3: 2011}
