@@ -26,6 +26,8 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 COUNTED_WORDS = 200_000
 #: Bigrams in the prefix of a word: one edit changes at most two.
 PREFIX = 3
+#: Pivots of one key that meet the prefixes in one group; a key with more is split.
+GROUP = 500
 
 
 def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = 7, min_count: int = 2) -> DataFrame:
@@ -120,10 +122,16 @@ def near_words(words: DataFrame) -> DataFrame:
 
     keys = stored(words.mapInArrow(keyed, "word string, n long, last int, pivot boolean, key string, place int"),
                   "gram-keys")
-    a, b = keys.where("pivot").alias("a"), keys.where("NOT pivot").alias("b")
+    # Many words may begin or end alike: their pivots are dealt into parts, and each part meets all prefixes.
+    split = stored(keys.where("pivot").groupBy("key").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+                   .where("parts > 1"), "split-keys")
+    parts = F.coalesce("parts", F.lit(1))
+    a = keys.where("pivot").join(split, "key", "left").withColumn("part", F.pmod(F.xxhash64("word"), parts)).alias("a")
+    b = (keys.where("NOT pivot").join(split, "key", "left")
+         .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)).cast("long")).alias("b"))
     near = F.expr("""abs(a.place - b.place) <= 1 AND abs(char_length(a.word) - char_length(b.word)) <= 1
                      AND (a.last < b.last OR a.last = b.last AND a.word < b.word) AND levenshtein(a.word, b.word, 1) = 1""")
-    pairs = stored(a.join(b, (F.col("a.key") == F.col("b.key")) & near)
+    pairs = stored(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") == F.col("b.part")) & near)
                    .selectExpr("a.word", "a.n", "b.word AS near", "b.n AS near_n").distinct(), "near-words")
     return pairs.unionByName(pairs.selectExpr("near AS word", "near_n AS n", "word AS near", "n AS near_n"))
 

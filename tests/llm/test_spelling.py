@@ -30,7 +30,8 @@ def plain_forms(counts, ratio=10):
         yield w, form[w], root, counts[w], len(near[w]), form[w] and counts[form[w]]
 
 
-def test_forms_match_comparing_all_pairs(spark):
+def test_forms_match_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "GROUP", 5)
     rng = random.Random(5)
     counts = {"aaaaaaa": 5, "aaaaaaaa": 60, "aaaaaaaaa": 700, "abababab": 3, "babababa": 3, "ÿÿÿÿÿÿÿ×": 2}
     for letters in ("ab", "abcdé", "thandofon"):
