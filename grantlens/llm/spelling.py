@@ -126,9 +126,9 @@ def near_words(words: DataFrame) -> DataFrame:
     split = stored(keys.where("pivot").groupBy("key").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
                    .where("parts > 1"), "split-keys")
     parts = F.coalesce("parts", F.lit(1))
-    a = keys.where("pivot").join(split, "key", "left").withColumn("part", F.pmod(F.xxhash64("word"), parts)).alias("a")
+    a = keys.where("pivot").join(split, "key", "left").withColumn("part", F.pmod(F.xxhash64("word"), parts).cast("int")).alias("a")
     b = (keys.where("NOT pivot").join(split, "key", "left")
-         .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)).cast("long")).alias("b"))
+         .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("b"))
     near = F.expr("""abs(a.place - b.place) <= 1 AND abs(char_length(a.word) - char_length(b.word)) <= 1
                      AND (a.last < b.last OR a.last = b.last AND a.word < b.word) AND levenshtein(a.word, b.word, 1) = 1""")
     pairs = stored(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") == F.col("b.part")) & near)
