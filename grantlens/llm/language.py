@@ -39,14 +39,18 @@ def letter_table() -> np.ndarray:
 
 
 def gram_codes(text: str) -> np.ndarray:
-    """Codes of all 1-, 2- and 3-grams of the text's lower-cased words, with one blank around words."""
+    """Codes of all 1-, 2- and 3-grams of the text's lower-cased words, with one blank around words.
+
+    None reaches from one word into the next, so texts can be counted together in any order.
+    """
     points = letter_table()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")]
     blank = points == 32
     points = points[~(blank & np.roll(blank, 1)) | (np.arange(len(points)) == 0)]
     if len(points) < 3:
         return np.empty(0, dtype=np.int64)
     pairs = points[:-1] << POINT_BITS | points[1:]
-    return np.concatenate([points[points != 32], pairs, pairs[:-1] << POINT_BITS | points[2:]])
+    triples = (pairs[:-1] << POINT_BITS | points[2:])[points[1:-1] != 32]
+    return np.concatenate([points[points != 32], pairs, triples])
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

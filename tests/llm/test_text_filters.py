@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -35,6 +38,33 @@ def test_texts_without_letters_are_undetermined(spark):
     assert got == {1: "und", 2: "und", 3: "und", 4: None}
 
 
+def plain_ranks(texts, size):
+    """The most frequent n-grams of the words of ``texts``, from first to last."""
+    words = [f" {w} " for t in texts for w in re.findall(r"[^\W\d_]+", t.lower())]
+    grams = Counter(w[i:i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1) if w[i:i + n] != " ")
+    return sorted(grams, key=lambda g: (-grams[g], len(g), g))[:size]
+
+
+def test_languages_match_plain_out_of_place_distances(spark):
+    # Made-up texts of few letters, so that counts and distances often tie; every row stands there twice.
+    rand = random.Random(6)
+    texts = [" ".join("".join(rand.choices(letters, k=rand.randrange(1, 5))) for _ in range(rand.randrange(1, 9)))
+             for letters in ("abc", "bcd", "cdé") * 12]
+    rows = [(i, t, ("xx", "yy", "zz")[i % 3]) for i, t in enumerate(texts)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'clash' AS lang_pred", "0 AS id")
+    profiles = {lang: plain_ranks([t for _, t, own in rows if own == lang], language.PROFILE_SIZE) for lang in ("xx", "yy", "zz")}
+
+    def nearest(text):
+        own = plain_ranks([text], language.PROFILE_SIZE)
+        away = {lang: sum(abs(ranks.index(g) - i) if g in ranks else language.PROFILE_SIZE for i, g in enumerate(own))
+                for lang, ranks in profiles.items()}
+        return min(away, key=lambda lang: (away[lang], lang))
+
+    for layout in (1, 7):
+        found = language.identify_languages(docs, language.learn_profiles(docs.repartition(layout)))
+        assert sorted((r["doc_id"], r["lang_pred"]) for r in found.collect()) == sorted((i, nearest(t)) for i, t, _ in rows)
+
+
 def test_gram_counts_of_long_texts_add_up(monkeypatch):
     monkeypatch.setattr(language, "PART", 50)
     codes, counts = language.gram_counts("word " * 40)
@@ -106,6 +136,34 @@ def test_given_rules_and_learned_tokens_judge_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_learned_verdicts_match_plain_rule_mining(spark):
+    # Made-up URLs: those of org and com have verdicts by rule, those of net follow what the rules' URLs share.
+    rand = random.Random(3)
+    every = list(itertools.product(("org", "com", "net"), "pqrs", "tuv", "kl"))
+    parts = rand.sample(every, 55)
+    rules = [("org", "/", "allow"), ("org", "/p", "block"), ("com", "/", "block"), ("com", "/q", "allow")]
+    given = {p: next((v for h, path, v in reversed(rules) if p[0] == h and f"/{p[1]}".startswith(path)), None) for p in parts}
+    items = {p: frozenset(zip(range(4), p)) for p in parts}
+    told = [(items[p], v) for p, v in given.items() if v]
+
+    def mined(own):
+        best = (0, 0, url_filter.DEFAULT_VERDICT)
+        for tokens in (set(c) for n in range(1, 5) for c in itertools.combinations(own, n)):
+            having = [v for i, v in told if tokens <= i]
+            for verdict in set(having):
+                share, support = having.count(verdict) / len(having), having.count(verdict) / len(told)
+                if share >= 0.6 and support >= 0.1:
+                    best = max(best, (share, support, verdict))
+        return best[2]
+
+    pages = spark.createDataFrame([(i, f"http://{p[0]}/{p[1]}/{p[2]}?{p[3]}=1") for i, p in enumerate(parts)] * 2,
+                                  "page_id long, url string")
+    got = url_filter.judge_urls(pages, rules, min_support=0.1, min_confidence=0.6).collect()
+    want = [(i, given[p] or mined(items[p])) for i, p in enumerate(parts)] * 2
+    assert sorted((r["page_id"], r["verdict"]) for r in got) == sorted(want)
+    assert {mined(items[p]) for p in parts if p[0] == "net"} == {"allow", "block"}
+
+
 def test_licences_by_notice_and_by_nearest_folder(spark):
     prose = "Some words about research that nobody licensed in any way at all"
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/x.txt", prose), (3, "a/b/c/y.txt", prose),
