@@ -53,6 +53,31 @@ def test_rounds_continue_from_the_state_before(spark, tmp_path):
     assert TaggingState.newest(spark, f"{folder}/none/*/state") is None
 
 
+def test_a_loop_searches_its_awards_once(spark, tmp_path):
+    folder = str(tmp_path)
+    reads = spark.sparkContext.accumulator(0)
+    texts = spark.createDataFrame([(i, "text") for i in range(1, 8)], "application_id long, abstract_text string")
+
+    def counted(parts):
+        for part in parts:
+            reads.add(part.num_rows)
+            yield part
+
+    awards = spark.range(1, 8).selectExpr("id AS application_id", "2010 AS fy", "'R01' AS activity", "1 AS application_type")
+    awards = awards.mapInArrow(counted, awards.schema)
+    spark.createDataFrame([], "id long, submitted boolean, done boolean, path string").write.parquet(f"{folder}/b")
+    spark.createDataFrame([], "application_id long, batch_id long").write.parquet(f"{folder}/i")
+    none = spark.createDataFrame([], "batch_id long, line_no long, line string")
+    loop = TaggingLoop(spark, awards, texts)
+    state = loop.round(TaggingState(f"{folder}/b", f"{folder}/i"), f"{folder}/1", none, none, size=1)
+    once = reads.value
+    assert once >= 7 and state.submitted == (1, 2, 3)
+    for n, submitted in ((2, (4, 5, 6)), (3, (7,)), (4, ())):
+        state = loop.round(state, f"{folder}/{n}", none, none, size=1)
+        assert state.submitted == submitted
+    assert reads.value == once and loop.items(state).count() == 7
+
+
 def test_the_queue_is_cleared_in_rounds(spark, sf0001):
     before = {r["id"]: bool(r["submitted"] or r["done"]) for r in spark.read.parquet(f"{sf0001}/batches.parquet").collect()}
     eligible = runs.eligible_awards(spark, sf0001).count()
