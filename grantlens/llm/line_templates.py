@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.llm.key_filter import collected_bits, marked, may_hold
+from grantlens.operators.key_filter import collected_bits, marked, may_hold
 from grantlens.llm.storage import checkpointed, stored
 
 VARIABLE = "<*>"

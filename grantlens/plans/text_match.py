@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.text import BOILERPLATE_PATTERNS, tokens, with_tokens
+from grantlens.operators.key_filter import marked
 from grantlens.plans.loading import ABSTRACT_TABLE_SQL
 from grantlens.session import checkpoint_dir
 
@@ -24,24 +25,31 @@ def phrase_occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """``application_id`` and the columns of ``phrases``, once for each place where the phrase stands.
 
     ``docs`` has ``(application_id, toks)``; ``phrases`` a column ``phrase`` of tokens joined by
-    one space. A phrase is looked up by its word that is rarest in the texts, and then compared
-    with the words around that place. So a text gives one row per token, however many lengths
-    the phrases have.
+    one space. A phrase is looked up by its word that is rarest in the texts: around each such
+    word, the runs of words are taken that a phrase with it could be. Filters of fixed size drop
+    other words and runs where the texts are read, so that little more than the matches is shuffled.
     """
+    checkpoint_dir(docs.sparkSession)
     listed = phrases.select("phrase").distinct().withColumn("words", F.split("phrase", " "))
-    # A single small integer, fetched as a plan literal.
-    longest = listed.agg(F.coalesce(F.max(F.size("words")), F.lit(1))).scalar()
-    places = listed.select("phrase", F.posexplode("words").alias("before", "anchor"))
+    places = listed.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("before", "anchor"))
     counts = docs.select(F.explode("toks").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
     # A word that no text has is the rarest, so that its phrases are never looked at.
     rarest = places.join(counts, "anchor", "left").groupBy("phrase").agg(
-        F.min_by(F.struct("anchor", "before"), F.struct(F.coalesce("n", F.lit(0)), "before")).alias("a")).select("phrase", "a.*")
+        F.min_by(F.struct("anchor", "before", "length"), F.struct(F.coalesce("n", F.lit(0)), "before")).alias("a")).select(
+        "phrase", "a.*", F.xxhash64("a.anchor").alias("word"), F.xxhash64("phrase", "a.before").alias("run")).checkpoint(eager=True)
+    # A single small integer, fetched as a plan literal.
+    longest = rarest.agg(F.coalesce(F.max("length"), F.lit(1))).scalar()
     margin = F.array_repeat(F.lit(""), longest - 1)
     padded = docs.select("application_id", "toks", F.explode(F.array(F.concat(margin, "toks", margin))).alias("padded"))
-    around = padded.select("application_id", "padded", F.posexplode("toks").alias("at", "anchor")).select(
+    words = padded.select("application_id", "padded", F.posexplode("toks").alias("at", "anchor")).withColumn("word", F.xxhash64("anchor"))
+    around = marked(words, "word", rarest, "known").filter("known").select(
         "application_id", "anchor", F.slice("padded", F.col("at") + 1, F.lit(2 * longest - 1)).alias("around"))
-    there = F.array_join(F.slice("around", F.lit(longest) - F.col("before"), F.size(F.split("phrase", " "))), " ")
-    found = around.join(rarest.join(phrases, "phrase"), "anchor").filter(there == F.col("phrase"))
+    there = F.array_join(F.slice("around", F.lit(longest) - F.col("before"), F.col("length")), " ")
+    runs = around.join(rarest.select("anchor", "before", "length").distinct(), "anchor").select(
+        "application_id", "before", there.alias("phrase")).withColumn("run", F.xxhash64("phrase", "before"))
+    # The place of the rarest word is compared too: a run can also be taken around another of its words.
+    found = marked(runs, "run", rarest, "known").filter("known").join(
+        rarest.select("phrase", "before").join(phrases, "phrase"), ["phrase", "before"])
     return found.select("application_id", *phrases.columns)
 
 

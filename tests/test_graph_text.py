@@ -148,3 +148,20 @@ def test_near_duplicate_links_stay_linear_in_copies(spark):
     got = {(r["id_a"], r["id_b"]): r["similarity"] for r in links.collect()}
     assert set(got) == {(10, i) for i in range(11, 40)} | {(5, 10)}
     assert got[10, 11] == 1 and got[5, 10] == 58 / 59
+
+
+def test_phrase_lookup_filters_texts_before_they_are_shuffled(spark, capsys):
+    docs = spark.createDataFrame([(1, "x y x z w".split()), (2, "y x z z".split()), (3, ["q"])], "application_id long, toks array<string>")
+    phrases = spark.createDataFrame([("x y",), ("x z",), ("y x z",), ("z",), ("q r",)], "phrase string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = text_match.phrase_occurrences(docs, phrases)
+        found.explain()
+        got = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(1, "x y"), (1, "x z"), (1, "y x z"), (1, "z"), (2, "x z"), (2, "y x z"), (2, "z"), (2, "z")]
+    plan = capsys.readouterr().out.splitlines()
+    at = next(i for i, line in enumerate(plan) if "Generate posexplode(toks" in line)
+    assert next(step for line in reversed(plan[:at]) for step in ("BroadcastHashJoin", "Exchange hash") if step in line) == "BroadcastHashJoin"
