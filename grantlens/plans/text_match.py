@@ -129,15 +129,17 @@ def matched_texts(abstracts: DataFrame, threshold: float) -> tuple[DataFrame, Da
                        "application_id")
     docs = docs.filter(F.size("toks") >= 3).select("application_id", _shingle_hashes(F.col("toks")).alias("sh"))
     docs = docs.select("application_id", "sh", F.sha2(F.array_join(F.sort_array("sh"), ","), 256).alias("gkey"))
-    groups = docs.groupBy("gkey").agg(F.first("sh").alias("sh")).checkpoint(eager=True)
-    signed = minhash_signatures(groups, "gkey", "sh", BANDS * ROWS)
-    bands = signed.select("gkey", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("mh", b * ROWS + 1, ROWS)) for b in range(BANDS)])).alias("band", "bucket"))
-    a = bands.select(F.col("gkey").alias("ga"), "band", "bucket")
-    b = bands.select(F.col("gkey").alias("gb"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).filter(F.col("ga") < F.col("gb")).select("ga", "gb").distinct()
-    verified = (candidates.join(groups.select(F.col("gkey").alias("ga"), F.col("sh").alias("sa")), "ga")
-                .join(groups.select(F.col("gkey").alias("gb"), F.col("sh").alias("sb")), "gb")
+    groups = docs.groupBy("gkey").agg(F.first("sh").alias("sh")).withColumn("g", F.monotonically_increasing_id()).checkpoint(eager=True)
+    signed = minhash_signatures(groups, "g", "sh", BANDS * ROWS)
+    bands = signed.select("g", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("mh", b * ROWS + 1, ROWS)) for b in range(BANDS)])).alias("bucket"))
+    candidates = (bands.withColumnRenamed("g", "a").join(bands.withColumnRenamed("g", "b"), "bucket")
+                  .filter(F.col("a") < F.col("b")).select("a", "b").distinct().checkpoint(eager=True))
+    # Most texts are like no other, so their shingles needn't be shuffled again.
+    paired = candidates.select(F.explode(F.array("a", "b")).alias("g")).select(F.xxhash64("g").alias("key"))
+    sets = marked(groups.withColumn("key", F.xxhash64("g")), "key", paired, "paired").filter("paired")
+    verified = (candidates.join(sets.select(F.col("g").alias("a"), F.col("gkey").alias("ga"), F.col("sh").alias("sa")), "a")
+                .join(sets.select(F.col("g").alias("b"), F.col("gkey").alias("gb"), F.col("sh").alias("sb")), "b")
                 .select("ga", "gb", (F.size(F.array_intersect("sa", "sb"))
                                      / F.size(F.array_union("sa", "sb"))).alias("similarity"))
                 .filter(F.col("similarity") >= float(threshold)))
@@ -165,6 +167,7 @@ def near_duplicate_links(abstracts: DataFrame, threshold: float = 0.8) -> DataFr
 def near_duplicate_abstracts(abstracts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(id_a, id_b, similarity)`` for all pairs of awards whose abstracts have Jaccard >= threshold, copies included."""
     members, verified = matched_texts(abstracts, threshold)
+    members = members.checkpoint(eager=True)
     same = (members.withColumnRenamed("application_id", "x").join(
         members.withColumnRenamed("application_id", "y"), "gkey")
             .filter(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("similarity")))

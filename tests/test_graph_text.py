@@ -165,3 +165,17 @@ def test_phrase_lookup_filters_texts_before_they_are_shuffled(spark, capsys):
     plan = capsys.readouterr().out.splitlines()
     at = next(i for i, line in enumerate(plan) if "Generate posexplode(toks" in line)
     assert next(step for line in reversed(plan[:at]) for step in ("BroadcastHashJoin", "Exchange hash") if step in line) == "BroadcastHashJoin"
+
+
+def test_only_texts_with_a_candidate_are_compared(spark, capsys):
+    words = [f"w{i}" for i in range(60)]
+    texts = [(1, " ".join(words)), (2, " ".join(words + ["end"])), (3, " ".join(reversed(words))), (4, " ".join(words))]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        similar = text_match.matched_texts(spark.createDataFrame(texts, "application_id long, abstract_text string"), 0.8)[1]
+        similar.explain()
+        assert [r["similarity"] for r in similar.collect()] == [pytest.approx(58 / 59)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
