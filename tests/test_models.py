@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from grantlens import runs
 from grantlens.plans import models
 
 TERM_YEARS = "fy int, cui string, term string, count bigint, prop double"
@@ -71,3 +72,9 @@ def test_topics_separate_two_themes_and_skip_texts_without_words(spark):
     assert sorted(got) == list(range(40))
     assert len({got[i]["topic"] for i in range(0, 40, 2)}) == 1 and got[0]["topic"] != got[1]["topic"]
     assert set(got[0]["top_words"]) == set(themes[0].split())
+
+
+def test_tagger_texts_are_loaded_once(spark, sf0001):
+    train_texts, labels, targets = runs._tagger_inputs(runs.Derived(spark, sf0001))
+    assert train_texts.inputFiles() == targets.inputFiles() == []
+    assert train_texts.count() == labels.select("application_id").distinct().count() > 0 < targets.count()
