@@ -103,6 +103,22 @@ def test_tag_state_follows_arrivals_through_a_stop(spark):
     assert sorted(r["application_id"] for r in tag_stream.current_tags(spark, f"{run}/ckpt").collect()) == [1, 1, 2, 3, 99]
 
 
+def test_awards_with_neighbouring_ids_share_a_state_key(spark):
+    run = tempfile.mkdtemp(prefix="grantlens-stream-")
+    src, far = f"{run}/landing", 1 << 40
+    awards = spark.range(1, 2001).selectExpr("id AS application_id", "CAST(2000 + id % 10 AS INT) AS fy").union(
+        spark.createDataFrame([(far, 2001), (far + 1, None)], "application_id bigint, fy int"))
+    items = awards.where(f"application_id <> {far + 1}").selectExpr("application_id", "1L AS batch_id")
+    batches = spark.createDataFrame([(1, True, False, "p")], "id bigint, submitted boolean, done boolean, path string")
+    _result_file(spark, src, 1, 2, ["1|A|C1|1||||", "1991|B|C1|1||||", f"{far}|A|C1|1||||", f"{far + 1}|A|C1|1||||"])
+    tag_stream.tag_file_stream(spark, src, f"{run}/state", f"{run}/ckpt", awards, items, batches)
+    assert [tuple(r) for r in tag_stream.current_count_term_year(spark, f"{run}/state").collect()] == [
+        (2001, "C1", "B", 3, 3 / 201)]
+    assert sorted(r["application_id"] for r in tag_stream.current_tags(spark, f"{run}/ckpt").collect()) == [1, 1991, far, far + 1]
+    years = spark.read.format("statestore").option("stateVarName", "years").load(f"{run}/ckpt")
+    assert sorted(len(r["value"]["ids"]) for r in years.collect()) == [1, 2000]
+
+
 def test_a_retried_epoch_is_read_once(spark):
     from grantlens.streaming.deltas import read_deltas, write_delta
     run = tempfile.mkdtemp(prefix="grantlens-stream-")
