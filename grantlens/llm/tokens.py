@@ -11,8 +11,8 @@ from functools import lru_cache
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A blank before other white space; only then can a piece hold a blank that ends a word.
 LOOSE_BLANK = re.compile(r" \s")
-#: Distinct words remembered in a task, and the longest word worth remembering.
-CACHED_WORDS, CACHED_LENGTH = 50_000, 64
+#: The longest word worth remembering.
+CACHED_LENGTH = 64
 ID_BYTES = 4
 
 
@@ -27,16 +27,15 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class TextEncoder(dict):
-    """Encodes texts with a byte-level BPE vocabulary; remembers the ids of words.
+class TextEncoder:
+    """Encodes texts with a byte-level BPE vocabulary.
 
-    Ids come as little-endian unsigned 32-bit integers in one bytes object. Splitting at
-    blanks never changes the result: a piece starts at every blank that a word follows.
+    Whole texts go to the library at once. Natural text has so many rare words that
+    remembering the ids of words costs more than it saves.
     """
 
     def __init__(self, path: str):
         import tiktoken
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             saved = json.load(file)
         special = {t["content"] for t in saved["added_tokens"]}
@@ -46,20 +45,9 @@ class TextEncoder(dict):
         self.plain = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                        special_tokens={}).encode_ordinary
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.plain(" " + word)).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``, without special tokens."""
-        if LOOSE_BLANK.search(text):
-            return array("I", self.plain(text)).tobytes()
-        first, *words = text.split(" ")
-        return array("I", self.plain(first)).tobytes() + b"".join(map(self.__getitem__, words))
+        """The ids of ``text`` as little-endian unsigned 32-bit integers, without special tokens."""
+        return array("I", self.plain(text)).tobytes()
 
 
 @lru_cache(maxsize=2)

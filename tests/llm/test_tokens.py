@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from grantlens.llm import byte_bpe, packing, token_counts
-from grantlens.llm.tokens import SPLIT_PATTERN
+from grantlens.llm.tokens import SPLIT_PATTERN, TextEncoder
 
 ODD = [None, "", " ", "  two  blanks \n here", "tab\t x", "日本語 text", "naïve café !", "a" * 5000, "\n\n \n", "it's 1999's",
        "<|endoftext|>", "🙂🙂 smile"]
@@ -76,6 +76,15 @@ def test_packing_keeps_every_token_once(docs, ids, folder, room):
         assert end <= room and end & (end - 1) == 0
 
 
+def test_a_text_is_encoded_in_one_call(folder):
+    encoder = TextEncoder(os.path.join(folder, "byte_bpe_50k.json"))
+    plain, seen = encoder.plain, []
+    encoder.plain = lambda text: seen.append(text) or plain(text)
+    text = " ".join(f"word{i}" for i in range(1000))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
+    assert seen == [text]
+
+
 def test_patterns_need_few_sequences():
     demand = {60: 100, 40: 100, 30: 50, 20: 100, 128: 10}
     patterns = packing.cutting_patterns(demand, 128)
