@@ -4,15 +4,10 @@ from __future__ import annotations
 
 import json
 from array import array
-import re
 from functools import lru_cache
 
 #: Pieces into which byte-level BPE splits a text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: A blank before other white space; only then can a piece hold a blank that ends a word.
-LOOSE_BLANK = re.compile(r" \s")
-#: The longest word worth remembering.
-CACHED_LENGTH = 64
 ID_BYTES = 4
 
 

@@ -110,6 +110,16 @@ def test_round_trip_equals_the_rank_library(docs, texts, folder):
         assert r["text"] == (texts[r["doc_id"]] or "") and bytes(r["decoded"]).decode() == r["text"]
 
 
+def test_distinct_words_are_encoded_in_few_calls(folder):
+    bpe = byte_bpe.ByteBpe(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    texts = ["first " + " ".join(f"w{i}ö\n" for i in range(n)) + " " * (n % 2) for n in (0, 999, 3000)] + ["", " ", "a  b"]
+    library, calls = bpe._ids, []
+    expected = [library(t).tolist() for t in texts]
+    bpe._ids = lambda text: calls.append(text) or library(text)
+    assert [ids.tolist() for ids in bpe.encode_all(texts)] == expected
+    assert len(calls) <= len(texts) + 3
+
+
 def test_a_cut_inside_a_character_shows_a_replacement(spark, folder):
     path = os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
     bpe = byte_bpe.byte_bpe(path)
